@@ -1,0 +1,170 @@
+"""Publishing current locations to an outside key-value service.
+
+The newest location per beacon is computed in Spark; each task then opens
+one client from a caller-supplied factory and talks to the service in
+batches (one ``get_many`` and one ``set_many`` per Arrow batch) instead of
+three blocking calls per row. The decision per key is the upsert rule of the
+store: write when the key is absent or holds a readable, strictly older
+location; leave unreadable values alone.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import time
+import uuid
+from collections.abc import Callable, Iterator
+from typing import Protocol
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from proxiloc.constants import CURRENT_TTL_MS, MAX_EPOCH_MS, MIN_EPOCH_MS
+from proxiloc.functions.codecs import encode_location
+from proxiloc.operators.history import latest_per_beacon
+
+ACTIONS_SCHEMA = "key STRING, action STRING, value STRING, expire_at BIGINT"
+
+
+class KeyValueClient(Protocol):
+    """What a key-value service client offers the publisher."""
+
+    def get_many(self, keys: list[str]) -> dict[str, str | None]: ...
+
+    def set_many(self, items: list[tuple[str, str, int | None]]) -> None: ...
+
+    def close(self) -> None: ...
+
+
+def stored_millis(value: str | None) -> int | None:
+    """Milliseconds of a stored location, or None when the value cannot be read.
+
+    Mirrors :func:`proxiloc.operators.store.decode_store`: the text must
+    begin with a JSON object holding the three fields, and its ``datetime``
+    (a number or numeric text; other values count as 0) times 1000,
+    truncated toward zero, must lie within years 1 to 9999.
+    """
+    if value is None:
+        return None
+    try:
+        obj, _ = json.JSONDecoder(parse_constant=_reject).raw_decode(value.lstrip())
+    except ValueError:
+        return None
+    if not isinstance(obj, dict) or not {"sniffer_addr", "adv_addr", "datetime"} <= obj.keys():
+        return None
+    raw = obj["datetime"]
+    if isinstance(raw, bool):
+        seconds = float(raw)
+    elif isinstance(raw, (int, float)):
+        seconds = float(raw)
+    elif isinstance(raw, str):
+        try:
+            seconds = float(raw.strip())
+        except ValueError:
+            seconds = 0.0
+    else:
+        seconds = 0.0
+    product = seconds * 1000.0
+    if product != product:
+        return 0
+    if product in (float("inf"), float("-inf")):
+        return None
+    ms = int(product)
+    return ms if MIN_EPOCH_MS <= ms <= MAX_EPOCH_MS else None
+
+
+def _reject(token: str):
+    raise ValueError(f"non-standard JSON constant {token}")
+
+
+def publish_external(
+    incoming: DataFrame,
+    client_factory: Callable[[], KeyValueClient],
+    ttl_ms: int | None = CURRENT_TTL_MS,
+    clock_ms: Callable[[], int] | None = None,
+) -> DataFrame:
+    """Write the newest location per beacon of ``incoming`` through a service client.
+
+    ``client_factory`` is called once per task on the executors; ``clock_ms``
+    gives the write clock for expiries (wall-clock milliseconds by default).
+    Returns one row per beacon with the action taken: ``inserted``,
+    ``replaced``, ``kept`` or ``blocked`` (unreadable stored value).
+    """
+    newest = latest_per_beacon(incoming).select(
+        F.col("adv_addr").alias("key"),
+        encode_location(F.col("sniffer_addr"), F.col("adv_addr"), F.col("datetime")).alias("value"),
+        F.unix_millis("datetime").alias("in_ms"),
+    )
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = client_factory()
+        try:
+            for batch in batches:
+                stored = client.get_many(batch["key"].tolist())
+                now = clock_ms() if clock_ms else int(time.time() * 1000)
+                expiry = None if ttl_ms is None else now + ttl_ms
+                actions, writes = [], []
+                for key, value, in_ms in zip(batch["key"], batch["value"], batch["in_ms"]):
+                    old = stored.get(key)
+                    if old is None:
+                        action = "inserted"
+                    else:
+                        old_ms = stored_millis(old)
+                        if old_ms is None:
+                            action = "blocked"
+                        elif old_ms < in_ms:
+                            action = "replaced"
+                        else:
+                            action = "kept"
+                    written = action in ("inserted", "replaced")
+                    if written:
+                        writes.append((key, value, expiry))
+                    actions.append((key, action, value if written else old, expiry if written else None))
+                client.set_many(writes)
+                yield pd.DataFrame(actions, columns=["key", "action", "value", "expire_at"]).astype(
+                    {"expire_at": "Int64"}
+                )
+        finally:
+            client.close()
+
+    return newest.mapInPandas(apply, ACTIONS_SCHEMA)
+
+
+class ParquetSnapshotClient:
+    """A key-value client over a store snapshot folder, writing changes as new files.
+
+    ``get_many`` reads only the requested keys from the snapshot (a filtered
+    Arrow dataset scan); ``set_many`` appends one Parquet file of changes to
+    ``changes_dir``. It stands in for a networked service in tests and
+    replays.
+    """
+
+    def __init__(self, snapshot_dir: str, changes_dir: str):
+        self.snapshot_dir = snapshot_dir
+        self.changes_dir = changes_dir
+
+    def get_many(self, keys: list[str]) -> dict[str, str | None]:
+        if not keys:
+            return {}
+        table = ds.dataset(self.snapshot_dir, format="parquet").to_table(
+            columns=["key", "value"], filter=ds.field("key").isin(keys)
+        )
+        return dict(zip(table.column("key").to_pylist(), table.column("value").to_pylist()))
+
+    def set_many(self, items: list[tuple[str, str, int | None]]) -> None:
+        if not items:
+            return
+        os.makedirs(self.changes_dir, exist_ok=True)
+        keys, values, expiries = zip(*items)
+        table = pa.table(
+            {"key": list(keys), "value": list(values), "expire_at": pa.array(expiries, pa.int64())}
+        )
+        pq.write_table(table, f"{self.changes_dir}/changes-{uuid.uuid4().hex}.parquet")
+
+    def close(self) -> None:
+        return None

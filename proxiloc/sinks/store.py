@@ -1,0 +1,91 @@
+"""The keyed current-location store as versioned Parquet snapshots.
+
+Each write produces a complete snapshot (one row per key) in its own folder
+``version=N``; Spark's ``_SUCCESS`` marker commits it. Version ``N`` is always
+computed from the newest committed version before ``N``, so a replayed write
+of ``N`` overwrites itself with the same rows: the store is idempotent per
+batch and readers only ever see committed snapshots.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from proxiloc.operators.store import current_store_problems
+from proxiloc.sources.tables import STORE_SCHEMA
+
+_PREFIX = "version="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions of the store at ``path`` whose snapshot write has completed."""
+    fs, root, jvm = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(done):
+                versions.append(int(name[len(_PREFIX) :]))
+    return sorted(versions)
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{_PREFIX}{version:020d}"
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Newest committed version, optionally the newest strictly before ``before``."""
+    versions = [v for v in committed_versions(spark, path) if before is None or v < before]
+    return versions[-1] if versions else None
+
+
+def read_store(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """A snapshot of the store (``key, value, expire_at``); the newest one by default."""
+    if version is None:
+        version = latest_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return spark.read.schema(STORE_SCHEMA).parquet(version_path(path, version))
+
+
+def write_snapshot(store: DataFrame, path: str, version: int) -> None:
+    """Write ``store`` as snapshot ``version``; a rewrite of the same version replaces it."""
+    store.select("key", "value", "expire_at").write.mode("overwrite").parquet(version_path(path, version))
+
+
+def apply_to_store(
+    spark: SparkSession,
+    path: str,
+    version: int,
+    merge: Callable[[DataFrame], DataFrame],
+    problems_path: str | None = None,
+) -> None:
+    """Compute snapshot ``version`` as ``merge(previous snapshot)`` and commit it.
+
+    The previous snapshot is the newest committed one before ``version``. When
+    ``problems_path`` is given, the stored values that cannot be read are
+    reported there under the same version.
+    """
+    previous = read_store(spark, path, latest_version(spark, path, before=version))
+    if problems_path is not None:
+        current_store_problems(previous).write.mode("overwrite").parquet(
+            version_path(problems_path, version)
+        )
+    write_snapshot(merge(previous), path, version)
+
+
+def initialise_store(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Start the store at ``path`` from ``rows`` as version 0, unless it already exists."""
+    if latest_version(spark, path) is None:
+        write_snapshot(rows, path, 0)
