@@ -106,14 +106,17 @@ def seconds_to_timestamps(messages: DataFrame) -> DataFrame:
     )
 
 
-def classify_payloads(messages: DataFrame, strict: bool = False) -> DataFrame:
+def classify_payloads(
+    messages: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Every message with its decoded reading and a rejection ``reason``.
 
     ``reason`` is NULL for an accepted message. Checks apply in order and the
     first failing one names the reason: the text does not begin with a JSON
     object; a key is missing; the RSSI is outside the 32-bit range; the time
     is outside years 1 to 9999. With ``strict=True`` a message whose RSSI or
-    datetime is not a number or numeric text is rejected as well.
+    datetime is not a number or numeric text is rejected as well. Columns
+    named in ``keep`` are carried through unchanged.
     """
     f = _fields(messages)
     dt = seconds_to_timestamp(F.col("_seconds"))
@@ -135,6 +138,7 @@ def classify_payloads(messages: DataFrame, strict: bool = False) -> DataFrame:
         dt.alias("datetime"),
         reason.alias("reason"),
         F.col("payload"),
+        *keep,
     )
 
 

@@ -19,7 +19,11 @@ from proxiloc.operators.store import current_store_problems, location_updates, p
 from proxiloc.sinks.history import append_history
 from proxiloc.sinks.store import latest_version, read_store, version_path, write_snapshot
 from proxiloc.sources.tables import LOCATIONS_SCHEMA, MESSAGES_SCHEMA, READINGS_SCHEMA, read_parquet_stream
-from proxiloc.streaming.nearest import nearest_sniffer_by_event_time, nearest_sniffer_by_publish_time
+from proxiloc.streaming.nearest import (
+    END_MARKER_COLUMN,
+    nearest_sniffer_by_event_time,
+    nearest_sniffer_by_publish_time,
+)
 from proxiloc.streaming.runner import ensure_folder, with_end_marker
 
 
@@ -149,9 +153,11 @@ def start_beacon_location_stream(
         .option("path", rejects_path)
     )
     clocked = with_end_marker(spark, messages, control, MESSAGES_SCHEMA).withWatermark("publish_ts", disorder)
-    # The marker's payload is empty, so the decoder rejects it after it has
-    # advanced the clock.
-    readings = decode.decode_readings(clocked.drop("_end_of_input"))
+    classified = decode.classify_payloads(clocked, keep=(END_MARKER_COLUMN,))
+    # The marker must pass the decoder's filter to reach the clock.
+    readings = classified.where(F.col("reason").isNull() | F.col(END_MARKER_COLUMN)).select(
+        *decode.READING_COLUMNS, END_MARKER_COLUMN
+    )
     located = nearest_sniffer_by_publish_time(readings, method, size, delay, watermark=None)
 
     def feed_sinks(batch: DataFrame, epoch_id: int) -> None:

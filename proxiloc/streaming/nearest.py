@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from proxiloc.constants import BEACON_PREFIX, LATENESS_DELAY, SNIFFER_PREFIX, WINDOW
 from proxiloc.functions.windows import interval_micros, window_start_micros
-from proxiloc.operators.readings import filter_devices, is_late
+from proxiloc.operators.readings import filter_devices, is_late, known_devices
 from proxiloc.operators.scoring import check_method, strongest_sniffer
 
 END_MARKER_COLUMN = "_end_of_input"
@@ -77,6 +77,9 @@ def _window_state_function(size_ms: int, delay_ms: int, method: str):
         )
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if key[0] is None or key[1] is None:
+            # The end-of-input marker: it only moved the clock.
+            return
         if state.hasTimedOut:
             sniffers, rssi, counts = state.get
             state.remove()
@@ -135,9 +138,13 @@ def nearest_sniffer_by_publish_time(
     if size_us % 1000 or delay_us % 1000:
         raise ValueError("window size and delay must be whole milliseconds")
     clocked = readings if watermark is None else readings.withWatermark("publish_ts", watermark)
+    counts = known_devices(beacon_prefix, sniffer_prefix) & ~is_late(size, delay)
     if END_MARKER_COLUMN in clocked.columns:
-        clocked = clocked.where(~F.col(END_MARKER_COLUMN))
-    counted = filter_devices(clocked, beacon_prefix, sniffer_prefix).where(~is_late(size, delay))
+        # Catalyst pushes filters that do not read publish_ts below the
+        # watermark, so the marker must pass every filter to reach the clock;
+        # its NULL key is then ignored by the operator.
+        counts = counts | F.col(END_MARKER_COLUMN)
+    counted = clocked.where(counts)
     keyed = counted.select(
         "adv_addr",
         (window_start_micros(F.col("datetime"), size_us) / F.lit(1000)).cast("long").alias("window_start_ms"),

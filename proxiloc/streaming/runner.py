@@ -3,7 +3,7 @@
 A watermark only moves when data arrives, so the windows of an input's last
 moments would stay open forever. An end-of-input marker fixes that: a
 second, tiny file source (the control folder) whose single row carries a
-publish time at the end of representable time and ``_end_of_input = true``.
+publish time far in the future and ``_end_of_input = true``.
 Unioned with the data before the watermark, it advances the clock past every
 open window; the operators then drop it. Writing the marker is how an
 operator shuts a stream down cleanly, and how a replay of a finite input
@@ -21,8 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 from proxiloc.sources.tables import read_parquet_stream
 from proxiloc.streaming.nearest import END_MARKER_COLUMN
 
-# Publish time of the end-of-input marker: the last representable millisecond.
-END_OF_TIME = _dt.datetime(9999, 12, 31, 23, 59, 59, 999000, tzinfo=_dt.timezone.utc)
+# Publish time of the end-of-input marker: the last whole second pandas can
+# represent (its timestamps are nanoseconds), since the marker row passes
+# through the Arrow-batched stateful operator. Windows dated later than this
+# are not closed by the marker.
+END_OF_TIME = _dt.datetime(2262, 4, 11, 23, 47, 16, tzinfo=_dt.timezone.utc)
 
 
 def with_end_marker(spark: SparkSession, data: DataFrame, control_dir: str, schema: str) -> DataFrame:
