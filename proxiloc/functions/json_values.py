@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxiloc.constants import MAX_EPOCH_MS, MIN_EPOCH_MS
@@ -66,14 +66,15 @@ def _is_number(kind: Column) -> Column:
     )
 
 
-def lenient_double(value: Column) -> Column:
+def lenient_double(value: Column, kind: Column | None = None) -> Column:
     """Read a JSON value as a double the way a lenient JSON tree reader does.
 
     Numbers keep their value, text that reads as a number gives that number,
     ``true`` gives 1 and ``false`` 0; JSON null, other text, lists and objects
-    give 0. A missing key (SQL NULL) stays NULL.
+    give 0. A missing key (SQL NULL) stays NULL. ``kind`` may pass the value's
+    :func:`json_kind` computed once in an earlier projection.
     """
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     as_text = F.trim(F.try_variant_get(value, "$", "string"))
     return (
         F.when(value.isNull(), F.lit(None).cast("double"))
@@ -95,18 +96,27 @@ def lenient_int(value: Column) -> Column:
     Same rules as :func:`lenient_double`; a result outside the 32-bit signed
     range gives NULL.
     """
-    t = truncate_toward_zero(lenient_double(value))
+    return int_from_double(lenient_double(value))
+
+
+def int_from_double(d: Column) -> Column:
+    """A double truncated toward zero as a 32-bit integer; NULL outside that range.
+
+    ``d`` is referenced several times, so pass a column computed in an
+    earlier projection rather than a large expression.
+    """
+    t = truncate_toward_zero(d)
     return F.when(t.between(INT_MIN, INT_MAX), t.cast("int"))
 
 
-def lenient_text(value: Column) -> Column:
+def lenient_text(value: Column, kind: Column | None = None) -> Column:
     """Read a JSON value as text.
 
     Strings are kept as they are, JSON null gives the text ``null``, numbers
     and booleans give their JSON text, objects and lists the empty string.
     A missing key stays NULL.
     """
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(kind == "STRING", F.try_variant_get(value, "$", "string"))
@@ -116,9 +126,9 @@ def lenient_text(value: Column) -> Column:
     )
 
 
-def is_numeric_value(value: Column) -> Column:
+def is_numeric_value(value: Column, kind: Column | None = None) -> Column:
     """True for a JSON number or for text that reads as a number."""
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     as_text = F.trim(F.try_variant_get(value, "$", "string"))
     return (
         F.when(value.isNull(), F.lit(False))
@@ -144,7 +154,11 @@ def millis_in_range(millis: Column) -> Column:
 
 def seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds to a millisecond timestamp; NULL outside years 1 to 9999."""
-    ms = seconds_to_millis(seconds)
+    return millis_to_timestamp_checked(seconds_to_millis(seconds))
+
+
+def millis_to_timestamp_checked(ms: Column) -> Column:
+    """Whole epoch milliseconds held in a double to a timestamp; NULL outside years 1 to 9999."""
     return F.when(millis_in_range(ms), F.timestamp_millis(ms.cast("long")))
 
 
@@ -156,3 +170,15 @@ def timestamp_to_seconds(ts: Column) -> Column:
 def millis_to_timestamp(millis: Column) -> Column:
     """Epoch milliseconds (BIGINT) to a timestamp; NULL when unrepresentable."""
     return F.when(millis_in_range(millis), F.timestamp_millis(millis))
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Keep filters on ``df``'s computed columns from being pushed below it.
+
+    Catalyst pushes a filter through a projection by substituting the
+    projected expressions into the filter, so a filter on a decoded field
+    would parse every payload again inside the filter. A one-row ``inline``
+    generator between the two is a boundary no predicate crosses, so each
+    payload is parsed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

@@ -20,12 +20,16 @@ from proxiloc.constants import (
 )
 from proxiloc.functions.codecs import payload_text
 from proxiloc.functions.json_values import (
+    evaluate_once,
+    int_from_double,
     is_numeric_value,
     is_object,
+    json_kind,
     lenient_double,
-    lenient_int,
     lenient_text,
+    millis_to_timestamp_checked,
     parse_object,
+    seconds_to_millis,
     seconds_to_timestamp,
 )
 
@@ -51,22 +55,38 @@ def payload_texts(messages: DataFrame) -> DataFrame:
 
 
 def _fields(messages: DataFrame) -> DataFrame:
-    """Messages parsed once, with the lenient coercions of the five reading fields."""
+    """Messages parsed once, with the lenient coercions of the five reading fields.
+
+    The work is staged in projections so that each costly expression (the
+    parse, the JSON kind of each value, the coerced doubles) is evaluated
+    once per row; Catalyst does not inline a projection whose costly
+    expressions the next one reads several times.
+    """
     j = F.col("_json")
-    return messages.select(
-        "*",
-        parse_object(payload_text(F.col("payload")), READING_KEYS).alias("_json"),
-    ).select(
+    parsed = messages.select(
+        "*", parse_object(payload_text(F.col("payload")), READING_KEYS).alias("_json")
+    )
+    kinds = parsed.select("*", *[json_kind(j[k]).alias(f"_kind_{k}") for k in READING_KEYS])
+    kind = {k: F.col(f"_kind_{k}") for k in READING_KEYS}
+    values = kinds.select(
         "*",
         is_object(j).alias("_is_object"),
-        lenient_int(j["rssi"]).alias("_rssi"),
-        lenient_text(j["adv_addr"]).alias("_adv_addr"),
-        lenient_text(j["adv_constructor"]).alias("_adv_constructor"),
-        lenient_text(j["sniffer_addr"]).alias("_sniffer_addr"),
-        lenient_double(j["datetime"]).alias("_seconds"),
+        lenient_double(j["rssi"], kind["rssi"]).alias("_rssi_double"),
+        lenient_text(j["adv_addr"], kind["adv_addr"]).alias("_adv_addr"),
+        lenient_text(j["adv_constructor"], kind["adv_constructor"]).alias("_adv_constructor"),
+        lenient_text(j["sniffer_addr"], kind["sniffer_addr"]).alias("_sniffer_addr"),
+        lenient_double(j["datetime"], kind["datetime"]).alias("_seconds"),
         _all_present(j).alias("_has_keys"),
-        (is_numeric_value(j["rssi"]) & is_numeric_value(j["datetime"])).alias("_numeric"),
+        (
+            is_numeric_value(j["rssi"], kind["rssi"]) & is_numeric_value(j["datetime"], kind["datetime"])
+        ).alias("_numeric"),
     )
+    staged = values.select(
+        "*",
+        int_from_double(F.col("_rssi_double")).alias("_rssi"),
+        seconds_to_millis(F.col("_seconds")).alias("_ms"),
+    ).drop("_json")
+    return evaluate_once(staged)
 
 
 def _all_present(j: Column) -> Column:
@@ -119,7 +139,8 @@ def classify_payloads(
     named in ``keep`` are carried through unchanged.
     """
     f = _fields(messages)
-    dt = seconds_to_timestamp(F.col("_seconds"))
+    f = f.select("*", millis_to_timestamp_checked(F.col("_ms")).alias("_datetime"))
+    dt = F.col("_datetime")
     reason = (
         F.when(~F.col("_is_object"), F.lit(REASON_NOT_OBJECT))
         .when(~F.col("_has_keys"), F.lit(REASON_MISSING_KEY))

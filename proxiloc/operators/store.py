@@ -23,6 +23,7 @@ from proxiloc.constants import (
 )
 from proxiloc.functions.codecs import encode_location
 from proxiloc.functions.json_values import (
+    evaluate_once,
     is_object,
     lenient_double,
     lenient_text,
@@ -60,6 +61,7 @@ def decode_store(store: DataFrame) -> DataFrame:
         lenient_text(j["sniffer_addr"]).alias("_sniffer"),
         ms.alias("_ms"),
     )
+    decoded = evaluate_once(decoded)
     readable = F.col("problem").isNull()
     return decoded.select(
         "key",
