@@ -10,9 +10,9 @@ Two ways to decide when a window is complete:
   built-in windowed aggregation can only close windows on the event-time
   column it groups by, so this is a custom stateful operator
   (``applyInPandasWithState`` with event-time timeouts) whose state per
-  (beacon, window) is the multiset of (sniffer, RSSI) samples as value
-  counts: exact for the mean and the median alike, and small because RSSI is
-  an integer.
+  (beacon, span of time) holds each open window's multiset of (sniffer,
+  RSSI) samples as value counts: exact for the mean and the median alike,
+  and small because RSSI is an integer.
 * :func:`nearest_sniffer_by_event_time` is Spark's own event-time watermark
   (largest reading time seen minus a delay) with two chained append-mode
   aggregations, fully JVM-side.
@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,78 +34,113 @@ from proxiloc.operators.scoring import check_method, strongest_sniffer
 
 END_MARKER_COLUMN = "_end_of_input"
 
-_STATE_SCHEMA = "sniffers ARRAY<STRING>, rssi ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
+_STATE_SCHEMA = "window_starts ARRAY<BIGINT>, sniffers ARRAY<STRING>, rssi ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
 _OUTPUT_SCHEMA = "adv_addr STRING, sniffer_addr STRING, window_start_ms BIGINT"
 
 
-def best_sniffer(sniffers: np.ndarray, rssi: np.ndarray, counts: np.ndarray, method: str) -> str:
-    """The winning sniffer of one window from its (sniffer, RSSI, count) samples.
+def best_sniffer(samples: dict[tuple[str, float], int], method: str) -> str:
+    """The winning sniffer of one window from its ``(sniffer, rssi) -> count`` samples.
 
     The highest mean (or exact median, the even case averaging the two
-    middle values) wins; ties go to the smallest address.
+    middle values) wins; ties go to the smallest address. Windows hold a
+    handful of sniffers and samples, so plain Python beats building frames.
     """
-    frame = pd.DataFrame({"s": sniffers, "v": rssi, "c": counts})
-    frame = frame.groupby(["s", "v"], as_index=False)["c"].sum()
-    if method == "mean":
-        frame["vc"] = frame["v"] * frame["c"]
-        sums = frame.groupby("s")[["vc", "c"]].sum()
-        scores = sums["vc"] / sums["c"]
-    else:
-        scores = frame.sort_values(["s", "v"]).groupby("s").apply(_median_of_counts, include_groups=False)
-    best = scores.max()
-    return min(s for s, score in scores.items() if score == best)
-
-
-def _median_of_counts(group: pd.DataFrame) -> float:
-    values = group["v"].to_numpy()
-    cum = np.cumsum(group["c"].to_numpy())
-    n = int(cum[-1])
-    lower = values[np.searchsorted(cum, (n - 1) // 2 + 1)]
-    upper = values[np.searchsorted(cum, n // 2 + 1)]
-    return (float(lower) + float(upper)) / 2.0
-
-
-def _window_state_function(size_ms: int, delay_ms: int, method: str):
-    """The per-(beacon, window) function of the publish-time operator."""
-
-    def emit(key: tuple, sniffers, rssi, counts) -> pd.DataFrame:
-        adv_addr, window_start_ms = key
-        winner = best_sniffer(np.asarray(sniffers), np.asarray(rssi), np.asarray(counts), method)
-        return pd.DataFrame(
-            {"adv_addr": [adv_addr], "sniffer_addr": [winner], "window_start_ms": [window_start_ms]}
-        )
+    per_sniffer: dict[str, list[tuple[float, int]]] = {}
+    for (sniffer, rssi), count in samples.items():
+        per_sniffer.setdefault(sniffer, []).append((rssi, count))
+    best, best_score = None, None
+    for sniffer in sorted(per_sniffer):
+        values = per_sniffer[sniffer]
+        if method == "mean":
+            score = sum(v * c for v, c in values) / sum(c for _, c in values)
+        else:
+            score = _median_of_counts(values)
+        if best_score is None or score > best_score:
+            best, best_score = sniffer, score
+    return best
+
+
+def _median_of_counts(values: list[tuple[float, int]]) -> float:
+    ordered = sorted(values)
+    n = sum(c for _, c in ordered)
+    lower_rank, upper_rank = (n - 1) // 2, n // 2
+    lower = upper = None
+    seen = 0
+    for v, c in ordered:
+        if lower is None and lower_rank < seen + c:
+            lower = v
+        if upper_rank < seen + c:
+            upper = v
+            break
+        seen += c
+    return (lower + upper) / 2.0
+
+
+def _span_state_function(size_ms: int, delay_ms: int, method: str):
+    """The per-(beacon, span) function of the publish-time operator.
+
+    The state of a group holds the samples of every open window of one
+    beacon within one span of time, as flat (window, sniffer, rssi, count)
+    lists. The group's timeout is the earliest deadline (window end plus
+    delay) among them; when the watermark passes it, the windows due are
+    emitted and dropped from the state, and the timeout moves to the next.
+    """
+
+    def load(state: GroupState) -> dict[int, dict[tuple[str, float], int]]:
+        windows: dict[int, dict[tuple[str, float], int]] = {}
+        if state.exists:
+            starts, sniffers, rssi, counts = state.get
+            for w, s, v, c in zip(starts, sniffers, rssi, counts):
+                samples = windows.setdefault(int(w), {})
+                samples[(s, v)] = samples.get((s, v), 0) + c
+        return windows
+
+    def save(state: GroupState, windows: dict) -> None:
+        starts, sniffers, rssi, counts = [], [], [], []
+        for w, samples in windows.items():
+            for (s, v), c in samples.items():
+                starts.append(w)
+                sniffers.append(s)
+                rssi.append(v)
+                counts.append(c)
+        state.update((starts, sniffers, rssi, counts))
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if key[0] is None or key[1] is None:
             # The end-of-input marker: it only moved the clock.
             return
-        if state.hasTimedOut:
-            sniffers, rssi, counts = state.get
-            state.remove()
-            yield emit(key, sniffers, rssi, counts)
-            return
-        frames = [b[["sniffer_addr", "rssi"]] for b in batches]
-        new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["sniffer_addr", "rssi"])
-        new = new.groupby(["sniffer_addr", "rssi"], as_index=False).size()
-        if state.exists:
-            sniffers, rssi, counts = state.get
-            sniffers = list(sniffers) + new["sniffer_addr"].tolist()
-            rssi = list(rssi) + new["rssi"].astype(float).tolist()
-            counts = list(counts) + new["size"].astype("int64").tolist()
-        else:
-            sniffers = new["sniffer_addr"].tolist()
-            rssi = new["rssi"].astype(float).tolist()
-            counts = new["size"].astype("int64").tolist()
-        deadline = int(key[1]) + size_ms + delay_ms
         watermark = state.getCurrentWatermarkMs()
-        if deadline > watermark:
-            state.update((sniffers, rssi, counts))
-            state.setTimeoutTimestamp(deadline)
+        windows = load(state)
+        if not state.hasTimedOut:
+            known = set(windows)
+            for batch in batches:
+                rows = zip(
+                    batch["window_start_ms"].tolist(),
+                    batch["sniffer_addr"].tolist(),
+                    batch["rssi"].tolist(),
+                )
+                for w, sniffer, rssi in rows:
+                    if w not in known and watermark > 0 and w + size_ms + delay_ms <= watermark:
+                        # Its window closed before the reading arrived.
+                        continue
+                    samples = windows.setdefault(w, {})
+                    samples[(sniffer, rssi)] = samples.get((sniffer, rssi), 0) + 1
+        due = sorted(w for w in windows if w + size_ms + delay_ms <= watermark)
+        if due:
+            yield pd.DataFrame(
+                {
+                    "adv_addr": [key[0]] * len(due),
+                    "sniffer_addr": [best_sniffer(windows[w], method) for w in due],
+                    "window_start_ms": due,
+                }
+            )
+            for w in due:
+                del windows[w]
+        if windows:
+            save(state, windows)
+            state.setTimeoutTimestamp(min(windows) + size_ms + delay_ms)
         elif state.exists:
-            # The watermark passed the deadline in this very batch: close now.
             state.remove()
-            yield emit(key, sniffers, rssi, counts)
-        # Otherwise the window closed before these rows arrived; they are dropped.
 
     return fn
 
@@ -119,6 +153,7 @@ def nearest_sniffer_by_publish_time(
     watermark: str | None = "0 seconds",
     beacon_prefix: str = BEACON_PREFIX,
     sniffer_prefix: str = SNIFFER_PREFIX,
+    span: str = "1 minute",
 ) -> DataFrame:
     """Streaming nearest sniffer per beacon and window, windows closing by publish time.
 
@@ -130,13 +165,17 @@ def nearest_sniffer_by_publish_time(
     end plus ``delay``. Readings arriving after their window closed are left
     out. ``watermark`` is the allowed disorder of publish times; pass
     ``None`` when the caller has already set the publish-time watermark
-    upstream. Output: ``adv_addr, sniffer_addr, datetime`` (window end minus
-    1 ms).
+    upstream. State is grouped by beacon and ``span`` (a whole number of
+    windows), so a busy beacon is split by time across tasks while each
+    Python call serves several windows. Output: ``adv_addr, sniffer_addr,
+    datetime`` (window end minus 1 ms).
     """
     check_method(method)
-    size_us, delay_us = interval_micros(size), interval_micros(delay)
+    size_us, delay_us, span_us = interval_micros(size), interval_micros(delay), interval_micros(span)
     if size_us % 1000 or delay_us % 1000:
         raise ValueError("window size and delay must be whole milliseconds")
+    if span_us % size_us:
+        span_us = size_us * max(1, span_us // size_us)
     clocked = readings if watermark is None else readings.withWatermark("publish_ts", watermark)
     counts = known_devices(beacon_prefix, sniffer_prefix) & ~is_late(size, delay)
     if END_MARKER_COLUMN in clocked.columns:
@@ -145,9 +184,11 @@ def nearest_sniffer_by_publish_time(
         # its NULL key is then ignored by the operator.
         counts = counts | F.col(END_MARKER_COLUMN)
     counted = clocked.where(counts)
+    window_ms = (window_start_micros(F.col("datetime"), size_us) / F.lit(1000)).cast("long")
     keyed = counted.select(
         "adv_addr",
-        (window_start_micros(F.col("datetime"), size_us) / F.lit(1000)).cast("long").alias("window_start_ms"),
+        (window_ms - F.pmod(window_ms, F.lit(span_us // 1000))).alias("span_start_ms"),
+        window_ms.alias("window_start_ms"),
         "sniffer_addr",
         F.col("rssi").cast("double").alias("rssi"),
         # The watermark column must reach the operator for its timeouts; Spark
@@ -155,8 +196,8 @@ def nearest_sniffer_by_publish_time(
         # behind the stream's progress.
         "publish_ts",
     )
-    closed = keyed.groupBy("adv_addr", "window_start_ms").applyInPandasWithState(
-        _window_state_function(size_us // 1000, delay_us // 1000, method),
+    closed = keyed.groupBy("adv_addr", "span_start_ms").applyInPandasWithState(
+        _span_state_function(size_us // 1000, delay_us // 1000, method),
         outputStructType=_OUTPUT_SCHEMA,
         stateStructType=_STATE_SCHEMA,
         outputMode="append",

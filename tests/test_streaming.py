@@ -101,3 +101,18 @@ def test_publish_time_stream_closes_and_restarts(spark, scratch):
     got = sorted((r.sniffer_addr, r.datetime) for r in spark.read.schema(LOCATIONS_SCHEMA).parquet(out).collect())
     stamp = lambda s: (T0 + dt.timedelta(seconds=s)).replace(tzinfo=None)
     assert got == sorted([(S1, stamp(9.999)), (S2, stamp(19.999)), (S1, stamp(29.999))])
+
+
+def test_window_scorer_matches_hand_cases():
+    from collections import Counter
+
+    from proxiloc.streaming.nearest import best_sniffer
+
+    def samples(s1, s2):
+        return Counter([(S1, float(v)) for v in s1] + [(S2, float(v)) for v in s2])
+
+    assert best_sniffer(samples([-60, -62], [-70, -50, -75]), "mean") == S1
+    assert best_sniffer(samples([-50, -50, -50, -98], [-58, -58]), "mean") == S2
+    assert best_sniffer(samples([-50, -50, -50, -98], [-58, -58]), "median") == S1
+    assert best_sniffer(samples([-60, -61], [-60, -60]), "median") == S2
+    assert best_sniffer(samples([-60], [-60]), "mean") == S1
