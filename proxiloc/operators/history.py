@@ -84,8 +84,8 @@ def history_updates(history: DataFrame, bucket: str = "1 hour") -> DataFrame:
     The previous location is found without sorting a beacon's whole history
     in one task: times are split into ``bucket``-long ranges, ``lag`` runs
     within each (beacon, range), and the first time of a range takes the last
-    location of the beacon's previous non-empty range from a per-range
-    summary, which holds one row per beacon and range.
+    location of the beacon's previous non-empty range through a second
+    ``lag`` over the ranges' first rows only, one row per beacon and range.
     """
     bucket_us = interval_micros(bucket)
     points = history.groupBy("adv_addr", "datetime").agg(F.min("sniffer_addr").alias("sniffer_addr"))
@@ -93,27 +93,30 @@ def history_updates(history: DataFrame, bucket: str = "1 hour") -> DataFrame:
         "_b", F.floor(F.unix_micros("datetime") / F.lit(bucket_us)).cast("long")
     )
     in_bucket = Window.partitionBy("adv_addr", "_b").orderBy("datetime")
+    whole_bucket = Window.partitionBy("adv_addr", "_b")
     points = points.select(
         "adv_addr",
         "datetime",
         "sniffer_addr",
         "_b",
         F.lag("sniffer_addr").over(in_bucket).alias("_prev_in"),
-        F.row_number().over(in_bucket).alias("_rank"),
-    )
-    summary = points.groupBy("adv_addr", "_b").agg(
-        F.max(F.struct("datetime", "sniffer_addr")).alias("_last")
+        F.lag("datetime").over(in_bucket).alias("_prev_time"),
+        F.max(F.struct("datetime", "sniffer_addr")).over(whole_bucket).alias("_last"),
     )
+    # One row per (beacon, range): its first location, next to the last
+    # location of the beacon's previous non-empty range.
     across = Window.partitionBy("adv_addr").orderBy("_b")
-    summary = summary.select(
-        "adv_addr", "_b", F.lag("_last").over(across).alias("_prev_last")
-    ).where(F.col("_prev_last").isNotNull())
     firsts = (
-        points.where(F.col("_rank") == 1)
-        .join(summary, ["adv_addr", "_b"], "inner")
-        .select("adv_addr", "datetime", "sniffer_addr", F.col("_prev_last.sniffer_addr").alias("_prev"))
+        points.where(F.col("_prev_time").isNull())
+        .select(
+            "adv_addr",
+            "datetime",
+            "sniffer_addr",
+            F.lag("_last").over(across)["sniffer_addr"].alias("_prev"),
+        )
+        .where(F.col("_prev").isNotNull())
     )
-    rest = points.where(F.col("_rank") > 1).select(
+    rest = points.where(F.col("_prev_time").isNotNull()).select(
         "adv_addr", "datetime", "sniffer_addr", F.col("_prev_in").alias("_prev")
     )
     return firsts.unionByName(rest).select(

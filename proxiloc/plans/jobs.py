@@ -72,7 +72,12 @@ def backfill(
     rejected payloads are written with their reason to ``rejects_path``.
     """
     scoring.check_method(method)
-    classified = decode.classify_payloads(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    # Decoded once and kept for both outputs; raw bytes are kept only for the
+    # rejected rows, so the cache stays a fraction of the input's size.
+    classified = decode.classify_payloads(messages)
+    classified = classified.withColumn(
+        "payload", F.when(F.col("reason").isNotNull(), F.col("payload"))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (
             decode.rejected(classified)
@@ -180,8 +185,8 @@ def publish_current_external(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's newest locations written through a key-value client, one action per beacon.
 
     The client here serves a snapshot of ``current_locations`` and writes its
-    changes as files beside it; the write clock is each location's time plus
-    1 ms, so the run is reproducible.
+    changes as files beside it; expiries follow the wall clock, as a live
+    service's would.
     """
     work = new_workspace(spark, "publish_current_external")
     store_path = f"{work}/store"
