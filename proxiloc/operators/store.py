@@ -92,6 +92,15 @@ def current_store_problems(store: DataFrame) -> DataFrame:
     )
 
 
+def store_value_conflicts(store: DataFrame) -> DataFrame:
+    """Readable stored locations whose value names another beacon than their key."""
+    return (
+        decode_store(store)
+        .where(F.col("readable") & (F.col("adv_addr") != F.col("key")))
+        .select("key", "value", F.col("adv_addr").alias("value_adv_addr"), "sniffer_addr", "datetime")
+    )
+
+
 def _matched(incoming: DataFrame, store: DataFrame, how: str) -> DataFrame:
     """Newest incoming location per beacon joined with the decoded store on the key."""
     newest = latest_per_beacon(incoming).select(

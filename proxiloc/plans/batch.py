@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proxiloc.operators import decode, history, readings, scoring, store
+from proxiloc.operators import decode, history, monitoring, readings, scoring, store
 from proxiloc.sources.tables import read_table
 
 
@@ -82,6 +82,11 @@ def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.rejects_by_reason(_messages(spark, data_dir))
 
 
+def rejects_by_reason_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected message count per reason under the strict decoder."""
+    return decode.rejects_by_reason(_messages(spark, data_dir), strict=True)
+
+
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded readings with event time and publish lag."""
     return decode.assign_event_time(decode.decode_readings(_messages(spark, data_dir)))
@@ -182,6 +187,16 @@ def method_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.method_disagreement(_readings(spark, data_dir))
 
 
+def sniffer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish lag of every sniffer's readings per hour, to find fast and slow clocks."""
+    return monitoring.sniffer_clock_skew(_readings(spark, data_dir))
+
+
+def nearest_sniffer_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest sniffer per beacon and 10-second window with its lead over the runner-up."""
+    return monitoring.nearest_sniffer_margin(_readings(spark, data_dir))
+
+
 # History ------------------------------------------------------------------
 
 
@@ -238,6 +253,11 @@ def current_store_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current_store_problems(_store(spark, data_dir))
 
 
+def store_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored current locations whose value names another beacon than the key."""
+    return store.store_value_conflicts(_store(spark, data_dir))
+
+
 def lookup_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored location of each history beacon, classified against its newest time."""
     return store.lookup_current(_history(spark, data_dir), _store(spark, data_dir))

@@ -139,3 +139,28 @@ def test_publish_is_idempotent(spark, sf001):
     once = spark.createDataFrame(store.publish_current(history, initial).collect(), STORE_SCHEMA)
     twice = store.publish_current(history, once)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_value_conflicts(spark, folder):
+    import json as _json
+
+    expected = set()
+    for r in _store_rows(folder):
+        ms = stored_ms(r["value"])
+        if isinstance(ms, int):
+            obj, _ = _json.JSONDecoder().raw_decode(r["value"].lstrip())
+            named = obj["adv_addr"] if isinstance(obj["adv_addr"], str) else None
+            if named is not None and named != r["key"]:
+                expected.add(r["key"])
+    assert {r.key for r in batch.store_value_conflicts(spark, data_dir(folder)).collect()} == expected
+
+
+def test_strict_reject_counts(spark, sf001):
+    from proxiloc.operators import decode
+    from proxiloc.sources.tables import read_table
+
+    counts = {r.reason: r.n for r in batch.rejects_by_reason_strict(spark, sf001).collect()}
+    messages = read_table(spark, sf001, "beacon_messages")
+    assert sum(counts.values()) == decode.rejected_payloads(messages, strict=True).count()
+    assert "not_numeric" in counts
