@@ -92,6 +92,16 @@ def current_store_problems(store: DataFrame) -> DataFrame:
     )
 
 
+def blocking_problems(incoming: DataFrame, store: DataFrame) -> DataFrame:
+    """Unreadable stored values of the keys that ``incoming`` locations would update.
+
+    Only those stored rows are decoded, so a micro-batch reports the keys it
+    found blocked without reading the whole store.
+    """
+    keys = incoming.select(F.col("adv_addr").alias("key"))
+    return current_store_problems(store.join(keys, "key", "left_semi"))
+
+
 def store_value_conflicts(store: DataFrame) -> DataFrame:
     """Readable stored locations whose value names another beacon than their key."""
     return (
@@ -102,12 +112,19 @@ def store_value_conflicts(store: DataFrame) -> DataFrame:
 
 
 def _matched(incoming: DataFrame, store: DataFrame, how: str) -> DataFrame:
-    """Newest incoming location per beacon joined with the decoded store on the key."""
+    """Newest incoming location per beacon joined with the decoded store on the key.
+
+    For ``left`` and ``inner`` joins only the stored rows whose key arrives
+    are decoded: the store is first reduced by a semi-join on the incoming
+    keys, so a batch touching few beacons never parses the whole store.
+    """
     newest = latest_per_beacon(incoming).select(
         F.col("adv_addr").alias("_in_key"),
         F.col("sniffer_addr").alias("in_sniffer"),
         F.col("datetime").alias("in_datetime"),
     )
+    if how in ("left", "inner"):
+        store = store.join(newest.select(F.col("_in_key").alias("key")), "key", "left_semi")
     stored = decode_store(store).select(
         F.col("key").alias("_st_key"),
         F.col("value").alias("st_value"),
@@ -175,16 +192,46 @@ def publish_current(incoming: DataFrame, store: DataFrame, ttl_ms: int = CURRENT
     it was, unreadable values included. ``ttl_ms=None`` writes no expiry.
     """
     m = _matched(incoming, store, "full")
+    wins, new_expiry = _publish_wins(ttl_ms)
+    return m.select(
+        "key",
+        F.when(wins, _new_value()).otherwise(F.col("st_value")).alias("value"),
+        F.when(wins, new_expiry).otherwise(F.col("st_expire_at")).cast("long").alias("expire_at"),
+    )
+
+
+def _publish_wins(ttl_ms: int | None) -> tuple[Column, Column]:
     clock = F.unix_millis(F.col("in_datetime")) + F.lit(1)
     expired = F.coalesce(F.col("st_expire_at") <= clock, F.lit(False))
     wins = F.col("_in_key").isNotNull() & (
         F.col("_st_key").isNull() | expired | _older(F.col("st_datetime"), F.col("in_datetime"))
     )
     new_expiry = (clock + F.lit(ttl_ms)) if ttl_ms is not None else F.lit(None).cast("long")
-    return m.select(
-        "key",
-        F.when(wins, _new_value()).otherwise(F.col("st_value")).alias("value"),
-        F.when(wins, new_expiry).otherwise(F.col("st_expire_at")).cast("long").alias("expire_at"),
+    return wins, new_expiry.cast("long")
+
+
+def publish_changes(
+    incoming: DataFrame, store: DataFrame, ttl_ms: int | None = CURRENT_TTL_MS
+) -> DataFrame:
+    """Only the store rows that :func:`publish_current` inserts or replaces.
+
+    Keys without incoming rows are not read at all, which is what a
+    micro-batch writes to the store's change log.
+    """
+    wins, new_expiry = _publish_wins(ttl_ms)
+    return (
+        _matched(incoming, store, "left")
+        .where(wins)
+        .select("key", _new_value().alias("value"), new_expiry.alias("expire_at"))
+    )
+
+
+def upsert_changes(incoming: DataFrame, store: DataFrame) -> DataFrame:
+    """Only the store rows that :func:`upsert_latest` inserts or replaces (no expiry)."""
+    m = _matched(incoming, store, "left")
+    wins = F.col("_st_key").isNull() | _older(F.col("st_datetime"), F.col("in_datetime"))
+    return m.where(wins).select(
+        "key", _new_value().alias("value"), F.lit(None).cast("long").alias("expire_at")
     )
 
 

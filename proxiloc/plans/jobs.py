@@ -19,7 +19,7 @@ from proxiloc.operators import decode, readings, scoring, store
 from proxiloc.sinks.external import ParquetSnapshotClient, publish_external
 from proxiloc.sinks.history import append_history as write_history
 from proxiloc.sinks.history import read_history
-from proxiloc.sinks.store import apply_to_store, initialise_store, latest_version, read_store, version_path
+from proxiloc.sinks.store import apply_to_store, initialise_store, latest_version, read_store, snapshot_path
 from proxiloc.sinks.workspace import new_workspace
 from proxiloc.sources.tables import read_table
 
@@ -36,8 +36,9 @@ def fan_out(
     """Feed both sinks from one computed set of locations.
 
     The locations are computed once (persisted), appended to the history as
-    batch ``batch_id`` and merged into store snapshot ``store_version`` under
-    the rules of :func:`proxiloc.operators.store.publish_current`. Both
+    batch ``batch_id`` and merged into store version ``store_version`` under
+    the rules of :func:`proxiloc.operators.store.publish_current`, writing
+    only the keys that change. Both
     writes are idempotent, so replaying the same batch changes neither sink.
     """
     locations = locations.persist(StorageLevel.MEMORY_AND_DISK)
@@ -47,8 +48,9 @@ def fan_out(
             spark,
             store_path,
             store_version,
-            lambda previous: store.publish_current(locations, previous, ttl_ms),
+            lambda previous: store.publish_changes(locations, previous, ttl_ms),
             problems_path=f"{store_path.rstrip('/')}/_problems",
+            problems=lambda previous: store.blocking_problems(locations, previous),
         )
     finally:
         locations.unpersist()
@@ -100,9 +102,12 @@ def publish(
     incoming: DataFrame,
     store_path: str,
     store_version: int,
-    merge: Callable[[DataFrame, DataFrame], DataFrame] = store.publish_current,
+    merge: Callable[[DataFrame, DataFrame], DataFrame] = store.publish_changes,
 ) -> None:
-    """Merge ``incoming`` locations into the store as snapshot ``store_version``."""
+    """Merge ``incoming`` locations into the store as version ``store_version``.
+
+    ``merge(incoming, previous)`` returns the rows to insert or replace.
+    """
     apply_to_store(
         spark,
         store_path,
@@ -172,12 +177,7 @@ def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "upsert_latest")
     store_path = f"{work}/store"
     initialise_store(spark, store_path, read_table(spark, data_dir, "current_locations"))
-
-    def merge(incoming: DataFrame, previous: DataFrame) -> DataFrame:
-        merged = store.upsert_latest(incoming, previous)
-        return merged.join(previous.select("key", "value", "expire_at"), ["key", "value"], "left")
-
-    publish(spark, read_table(spark, data_dir, "location_history"), store_path, 1, merge)
+    publish(spark, read_table(spark, data_dir, "location_history"), store_path, 1, store.upsert_changes)
     return read_store(spark, store_path).select("key", "value")
 
 
@@ -191,7 +191,7 @@ def publish_current_external(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "publish_current_external")
     store_path = f"{work}/store"
     initialise_store(spark, store_path, read_table(spark, data_dir, "current_locations"))
-    snapshot = _local(version_path(store_path, 0))
+    snapshot = _local(snapshot_path(store_path, 0))
     changes = _local(f"{work}/changes")
     actions = publish_external(
         read_table(spark, data_dir, "location_history"),

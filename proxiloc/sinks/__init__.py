@@ -7,6 +7,8 @@ from proxiloc.sinks.store import (
     initialise_store,
     latest_version,
     read_store,
+    snapshot_path,
+    write_changes,
     write_snapshot,
 )
 from proxiloc.sinks.workspace import new_workspace, shared_root
@@ -21,5 +23,7 @@ __all__ = [
     "read_history",
     "read_store",
     "shared_root",
+    "snapshot_path",
+    "write_changes",
     "write_snapshot",
 ]

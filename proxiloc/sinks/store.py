@@ -1,10 +1,20 @@
-"""The keyed current-location store as versioned Parquet snapshots.
-
-Each write produces a complete snapshot (one row per key) in its own folder
-``version=N``; Spark's ``_SUCCESS`` marker commits it. Version ``N`` is always
-computed from the newest committed version before ``N``, so a replayed write
-of ``N`` overwrites itself with the same rows: the store is idempotent per
-batch and readers only ever see committed snapshots.
+"""The keyed current-location store as a base snapshot plus per-version changes.
+
+Layout under the store folder:
+
+* ``base/version=N`` — a complete snapshot (one row per key) as of version N;
+  version 0 is the initial store.
+* ``changes/version=N`` — only the keys whose row version N changed, with
+  their new ``value`` and ``expire_at``.
+
+Each folder is committed by Spark's ``_SUCCESS`` marker; readers see only
+committed versions. The store as of version N is the newest base at or
+before N with the changes of later versions up to N applied, newest first,
+as one aggregation per key. A write of version N is computed from the store
+as of the versions before N, so replaying it rewrites the same rows: writes
+are idempotent per batch. A batch therefore writes only the keys it changes,
+not the whole store; every ``compact_every`` versions a new base folds the
+changes in, so reads stay bounded.
 """
 
 from __future__ import annotations
@@ -12,11 +22,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from proxiloc.operators.store import current_store_problems
 from proxiloc.sources.tables import STORE_SCHEMA
 
 _PREFIX = "version="
+COMPACT_EVERY = 32
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,25 +37,42 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions of the store at ``path`` whose snapshot write has completed."""
-    fs, root, jvm = _fs(spark, path)
+def _committed(spark: SparkSession, folder: str) -> list[int]:
+    fs, root, jvm = _fs(spark, folder)
     if not fs.exists(root):
         return []
     versions = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 versions.append(int(name[len(_PREFIX) :]))
     return sorted(versions)
 
 
 def version_path(path: str, version: int) -> str:
+    """Folder of ``version`` under ``path``."""
     return f"{path.rstrip('/')}/{_PREFIX}{version:020d}"
 
 
+def snapshot_path(path: str, version: int) -> str:
+    """Folder of the base snapshot of ``version`` of the store at ``path``."""
+    return version_path(_base(path), version)
+
+
+def _base(path: str) -> str:
+    return f"{path.rstrip('/')}/base"
+
+
+def _changes(path: str) -> str:
+    return f"{path.rstrip('/')}/changes"
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions of the store at ``path`` whose write has completed."""
+    return sorted(set(_committed(spark, _base(path))) | set(_committed(spark, _changes(path))))
+
+
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
     """Newest committed version, optionally the newest strictly before ``before``."""
     versions = [v for v in committed_versions(spark, path) if before is None or v < before]
@@ -51,38 +80,66 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
 
 
 def read_store(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """A snapshot of the store (``key, value, expire_at``); the newest one by default."""
+    """The store (``key, value, expire_at``) as of ``version``; the newest by default."""
     if version is None:
         version = latest_version(spark, path)
-    if version is None:
+    bases = [v for v in _committed(spark, _base(path)) if version is not None and v <= version]
+    if not bases:
         return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(version_path(path, version))
+    base = bases[-1]
+    later = [v for v in _committed(spark, _changes(path)) if base < v <= version]
+    snapshot = spark.read.schema(STORE_SCHEMA).parquet(version_path(_base(path), base))
+    if not later:
+        return snapshot
+    changes = spark.read.schema(f"{STORE_SCHEMA}, version BIGINT").parquet(
+        *[version_path(_changes(path), v) for v in later]
+    )
+    rows = snapshot.withColumn("version", F.lit(base).cast("long")).unionByName(changes)
+    newest = F.max(F.struct("version", "value", "expire_at"))
+    return rows.groupBy("key").agg(newest.alias("_n")).select(
+        "key", F.col("_n.value").alias("value"), F.col("_n.expire_at").alias("expire_at")
+    )
 
 
 def write_snapshot(store: DataFrame, path: str, version: int) -> None:
-    """Write ``store`` as snapshot ``version``; a rewrite of the same version replaces it."""
-    store.select("key", "value", "expire_at").write.mode("overwrite").parquet(version_path(path, version))
+    """Write ``store`` as the complete base snapshot of ``version``."""
+    store.select("key", "value", "expire_at").write.mode("overwrite").parquet(
+        version_path(_base(path), version)
+    )
+
+
+def write_changes(changes: DataFrame, path: str, version: int) -> None:
+    """Write the changed rows of ``version``; a rewrite of the same version replaces them."""
+    changes.select("key", "value", "expire_at", F.lit(version).cast("long").alias("version")).write.mode(
+        "overwrite"
+    ).parquet(version_path(_changes(path), version))
 
 
 def apply_to_store(
     spark: SparkSession,
     path: str,
     version: int,
-    merge: Callable[[DataFrame], DataFrame],
+    changes: Callable[[DataFrame], DataFrame],
     problems_path: str | None = None,
+    problems: Callable[[DataFrame], DataFrame] = current_store_problems,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
-    """Compute snapshot ``version`` as ``merge(previous snapshot)`` and commit it.
+    """Commit version ``version`` as ``changes(store before version)``.
 
-    The previous snapshot is the newest committed one before ``version``. When
-    ``problems_path`` is given, the stored values that cannot be read are
-    reported there under the same version.
+    ``changes`` returns only the rows to insert or replace. When
+    ``problems_path`` is given, ``problems(store before version)`` (by
+    default every stored value that cannot be read) is reported there under
+    the same version. Every ``compact_every`` versions since the last base,
+    a new base snapshot is written as well.
     """
     previous = read_store(spark, path, latest_version(spark, path, before=version))
     if problems_path is not None:
-        current_store_problems(previous).write.mode("overwrite").parquet(
-            version_path(problems_path, version)
-        )
-    write_snapshot(merge(previous), path, version)
+        problems(previous).write.mode("overwrite").parquet(version_path(problems_path, version))
+    write_changes(changes(previous), path, version)
+    bases = [v for v in _committed(spark, _base(path)) if v <= version]
+    pending = [v for v in _committed(spark, _changes(path)) if (bases[-1] if bases else -1) < v <= version]
+    if len(pending) >= compact_every:
+        write_snapshot(read_store(spark, path, version), path, version)
 
 
 def initialise_store(spark: SparkSession, path: str, rows: DataFrame) -> None:

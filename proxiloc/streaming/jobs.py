@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from proxiloc.constants import CURRENT_TTL_MS, LATENESS_DELAY, WINDOW
 from proxiloc.operators import decode
-from proxiloc.operators.store import current_store_problems, location_updates, publish_current
+from proxiloc.operators.store import blocking_problems, location_updates, publish_changes
 from proxiloc.sinks.history import append_history
-from proxiloc.sinks.store import latest_version, read_store, version_path, write_snapshot
+from proxiloc.sinks.store import apply_to_store
 from proxiloc.sources.tables import LOCATIONS_SCHEMA, MESSAGES_SCHEMA, READINGS_SCHEMA, read_parquet_stream
 from proxiloc.streaming.nearest import (
     END_MARKER_COLUMN,
@@ -101,21 +101,32 @@ def _publish_batch(
     ttl_ms: int | None,
     updates_path: str | None = None,
 ) -> None:
-    """Merge one micro-batch of locations into store snapshot ``version``."""
-    previous = read_store(spark, store_path, latest_version(spark, store_path, before=version))
-    current_store_problems(previous).write.mode("overwrite").parquet(
-        version_path(f"{store_path.rstrip('/')}/_problems", version)
+    """Merge one micro-batch of locations into store version ``version``.
+
+    Only the keys that change are written; with ``updates_path`` every
+    replacement also goes to the change feed under the same version.
+    """
+
+    def changes(previous: DataFrame) -> DataFrame:
+        if updates_path is not None:
+            (
+                location_updates(incoming, previous)
+                .withColumn("batch", F.lit(version))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch")
+                .parquet(updates_path)
+            )
+        return publish_changes(incoming, previous, ttl_ms)
+
+    apply_to_store(
+        spark,
+        store_path,
+        version,
+        changes,
+        problems_path=f"{store_path.rstrip('/')}/_problems",
+        problems=lambda previous: blocking_problems(incoming, previous),
     )
-    if updates_path is not None:
-        (
-            location_updates(incoming, previous)
-            .withColumn("batch", F.lit(version))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(updates_path)
-        )
-    write_snapshot(publish_current(incoming, previous, ttl_ms), store_path, version)
 
 
 def start_beacon_location_stream(
@@ -139,7 +150,7 @@ def start_beacon_location_stream(
     never stopping the job), filtered to known devices, scored per beacon and
     window with publish-time lateness, and every closed window is fed to both
     sinks from one computation per micro-batch: appended to the history as
-    batch ``epoch_id`` and merged into store snapshot ``epoch_id + 1``.
+    batch ``epoch_id`` and merged into store version ``epoch_id + 1``.
     """
     root = checkpoint.rstrip("/")
     control = control_folder(root)
@@ -190,8 +201,9 @@ def start_current_location_stream(
     """Upsert appended history rows streaming from ``source`` into the keyed store.
 
     Each micro-batch's newest location per beacon is merged under the rules
-    of :func:`proxiloc.operators.store.publish_current` into store snapshot
-    ``epoch_id + 1``; unreadable stored values are reported beside it, and
+    of :func:`proxiloc.operators.store.publish_current` into store version
+    ``epoch_id + 1``, writing only the keys that change; the unreadable
+    stored values that block the batch's keys are reported beside it, and
     with ``updates_path`` every replacement is written to a change feed.
     """
     history = read_parquet_stream(spark, source, LOCATIONS_SCHEMA)

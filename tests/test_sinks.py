@@ -57,3 +57,27 @@ def test_backfill_rerun_replaces_its_rows(spark, sf001, scratch):
     rejects = spark.read.parquet(f"{scratch}/rejects")
     assert spark_rows(rejects.drop("batch")) == spark_rows(decode.rejected_payloads(messages))
     assert set(rejects.columns) >= {"message_id", "publish_ts", "payload", "reason"}
+
+
+def test_change_log_with_compaction_equals_full_merges(spark, sf001, scratch):
+    """Versions written as changes, compacted every two, read back as the full merge would give."""
+    from proxiloc.operators import store as store_ops
+    from proxiloc.sources.tables import STORE_SCHEMA
+
+    path = f"{scratch}/store"
+    history = read_table(spark, sf001, "location_history")
+    initial = read_table(spark, sf001, "current_locations")
+    days = sorted({r.d for r in history.select(F.to_date("datetime").alias("d")).distinct().collect()})
+    st.initialise_store(spark, path, initial)
+    expected = spark.createDataFrame(initial.collect(), STORE_SCHEMA)
+    for version, day in enumerate(days, start=1):
+        part = history.where(F.to_date("datetime") == F.lit(day))
+        st.apply_to_store(
+            spark, path, version, lambda prev, part=part: store_ops.publish_changes(part, prev), compact_every=2
+        )
+        expected = spark.createDataFrame(store_ops.publish_current(part, expected).collect(), STORE_SCHEMA)
+        assert spark_rows(st.read_store(spark, path)) == spark_rows(expected)
+    # Replaying the last version leaves the store as it was.
+    last = history.where(F.to_date("datetime") == F.lit(days[-1]))
+    st.apply_to_store(spark, path, len(days), lambda prev: store_ops.publish_changes(last, prev), compact_every=2)
+    assert spark_rows(st.read_store(spark, path)) == spark_rows(expected)
