@@ -51,6 +51,7 @@ def start_nearest_sniffer_stream(
     disorder: str = "0 seconds",
     available_now: bool = False,
     interval: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Stream readings at ``source`` to nearest-sniffer rows appended to ``output_path``.
 
@@ -59,7 +60,8 @@ def start_nearest_sniffer_stream(
     """
     control = control_folder(checkpoint)
     ensure_folder(spark, control)
-    readings = with_end_marker(spark, read_parquet_stream(spark, source, READINGS_SCHEMA), control, READINGS_SCHEMA)
+    source_stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
+    readings = with_end_marker(spark, source_stream, control, READINGS_SCHEMA)
     located = nearest_sniffer_by_publish_time(readings, method, size, delay, disorder)
     writer = (
         located.writeStream.format("parquet")
@@ -80,10 +82,12 @@ def start_event_time_stream(
     delay: str = LATENESS_DELAY,
     available_now: bool = False,
     interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+    max_clock_lead: str | None = None,
 ) -> StreamingQuery:
     """Stream readings to nearest-sniffer rows with an event-time watermark."""
-    readings = read_parquet_stream(spark, source, READINGS_SCHEMA)
-    located = nearest_sniffer_by_event_time(readings, method, size, delay)
+    readings = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
+    located = nearest_sniffer_by_event_time(readings, method, size, delay, max_clock_lead=max_clock_lead)
     writer = (
         located.writeStream.format("parquet")
         .outputMode("append")

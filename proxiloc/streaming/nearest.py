@@ -217,6 +217,7 @@ def nearest_sniffer_by_event_time(
     delay: str = LATENESS_DELAY,
     beacon_prefix: str = BEACON_PREFIX,
     sniffer_prefix: str = SNIFFER_PREFIX,
+    max_clock_lead: str | None = None,
 ) -> DataFrame:
     """Streaming nearest sniffer with lateness judged by an event-time watermark.
 
@@ -225,9 +226,19 @@ def nearest_sniffer_by_event_time(
     watermark passes its end. Scores and the top sniffer are two chained
     append-mode aggregations on the window column, with partial aggregation
     and state in the JVM.
+
+    One sniffer whose clock runs fast would drag the watermark ahead and make
+    every other reading late. With ``max_clock_lead`` set, readings claiming
+    a time more than that far after their publication are left out before
+    they reach the watermark (readings without a publish time are kept).
     """
     check_method(method)
-    clocked = filter_devices(readings, beacon_prefix, sniffer_prefix).withWatermark("datetime", delay)
+    kept = filter_devices(readings, beacon_prefix, sniffer_prefix)
+    if max_clock_lead is not None:
+        lead_us = interval_micros(max_clock_lead)
+        ahead = F.unix_micros("datetime") > F.unix_micros("publish_ts") + F.lit(lead_us)
+        kept = kept.where(~F.coalesce(ahead, F.lit(False)))
+    clocked = kept.withWatermark("datetime", delay)
     score = F.avg("rssi") if method == "mean" else F.median("rssi")
     scores = (
         clocked.select(

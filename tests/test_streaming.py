@@ -59,24 +59,41 @@ def _row(sniffer, rssi, seconds, published=None, beacon=B):
     return (rssi, beacon, "acme", sniffer, t, p)
 
 
-def test_event_time_sequence(spark, scratch):
-    """A row late by only one micro-batch still counts; a sentinel closes the last window."""
-    files = [
-        [_row(S1, -60, 1), _row(S2, -70, 2)],
-        [_row(S2, -50, 12)],
-        [_row(S3, -10, 3)],
-        [_row(S1, -80, 25)],
-        [_row(S1, -70, 99, beacon=Z)],
-    ]
+def _event_time_run(spark, scratch, files, **options):
     _write_files(spark, f"{scratch}/in", files)
     q = stream_jobs.start_event_time_stream(
-        spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", delay="0 seconds", available_now=True
+        spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", delay="0 seconds",
+        available_now=True, max_files_per_trigger=1, **options,
     )
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
     await_all(q)
-    got = sorted((r.sniffer_addr, r.datetime) for r in spark.read.schema(LOCATIONS_SCHEMA).parquet(f"{scratch}/out").collect())
-    stamp = lambda s: (T0 + dt.timedelta(seconds=s)).replace(tzinfo=None)
-    assert (S3, stamp(9.999)) in got and (S2, stamp(19.999)) in got and (S1, stamp(29.999)) in got
+    rows = spark.read.schema(LOCATIONS_SCHEMA).parquet(f"{scratch}/out").collect()
+    return sorted((r.sniffer_addr, r.datetime) for r in rows if r.adv_addr == B)
+
+
+def _stamp(seconds):
+    return (T0 + dt.timedelta(seconds=seconds)).replace(tzinfo=None)
+
+
+A = [_row(S1, -60, 1), _row(S2, -70, 2)]
+BB = [_row(S2, -50, 12)]
+C = [_row(S1, -80, 25)]
+LATE = [_row(S3, -10, 3)]
+SENTINEL = [_row(S1, -70, 99, beacon=Z)]
+
+
+def test_event_time_drops_rows_behind_the_watermark(spark, scratch):
+    got = _event_time_run(spark, scratch, [A, BB, C, LATE, SENTINEL])
+    assert got == sorted([(S1, _stamp(9.999)), (S2, _stamp(19.999)), (S1, _stamp(29.999))])
+
+
+def test_event_time_counts_a_row_late_by_one_batch(spark, scratch):
+    got = _event_time_run(spark, scratch, [A, BB, LATE, C, SENTINEL])
+    assert got == sorted([(S3, _stamp(9.999)), (S2, _stamp(19.999)), (S1, _stamp(29.999))])
+
+
+def test_event_time_leaves_the_last_window_open_without_a_sentinel(spark, scratch):
+    got = _event_time_run(spark, scratch, [A, BB, C, LATE])
+    assert got == sorted([(S1, _stamp(9.999)), (S2, _stamp(19.999))])
 
 
 def test_publish_time_stream_closes_and_restarts(spark, scratch):
@@ -91,7 +108,11 @@ def test_publish_time_stream_closes_and_restarts(spark, scratch):
     ck, out = f"{scratch}/ck", f"{scratch}/out"
 
     def run():
-        await_all(stream_jobs.start_nearest_sniffer_stream(spark, f"{scratch}/in", out, ck, available_now=True))
+        await_all(
+            stream_jobs.start_nearest_sniffer_stream(
+                spark, f"{scratch}/in", out, ck, available_now=True, max_files_per_trigger=1
+            )
+        )
 
     run()
     run()
@@ -116,3 +137,17 @@ def test_window_scorer_matches_hand_cases():
     assert best_sniffer(samples([-50, -50, -50, -98], [-58, -58]), "median") == S1
     assert best_sniffer(samples([-60, -61], [-60, -60]), "median") == S2
     assert best_sniffer(samples([-60], [-60]), "mean") == S1
+
+
+def test_clock_lead_guard_keeps_the_watermark_honest(spark, scratch):
+    """A reading from a clock an hour fast would close every window; the guard sets it aside."""
+    fast = [_row(S3, -40, 3600 + 5, published=6)]
+    other = [_row(S1, -70, 5, beacon=Z)]
+    counted = [_row(S2, -40, 7)]
+    files = [A, fast, other, counted, SENTINEL]
+    guarded = _event_time_run(spark, f"{scratch}/guarded", files, max_clock_lead="1 minute")
+    unguarded = _event_time_run(spark, f"{scratch}/unguarded", files)
+    # Without the guard the fast reading moves the watermark an hour ahead and
+    # the (S2, -40) reading two batches later is dropped; with it, it counts.
+    assert guarded == [(S2, _stamp(9.999))]
+    assert (S1, _stamp(9.999)) in unguarded
