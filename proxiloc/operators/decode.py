@@ -44,11 +44,6 @@ READING_COLUMNS = (
 )
 
 
-def with_payload_text(messages: DataFrame) -> DataFrame:
-    """Messages with ``text``: the payload decoded as UTF-8, never failing."""
-    return messages.withColumn("text", payload_text(F.col("payload")))
-
-
 def payload_texts(messages: DataFrame) -> DataFrame:
     """One row per message: ``message_id``, ``publish_ts`` and the payload as ``text``."""
     return messages.select("message_id", "publish_ts", payload_text(F.col("payload")).alias("text"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxiloc.constants import CURRENT_TTL_MS
-from proxiloc.operators import decode, readings, scoring, store
+from proxiloc.operators import decode, scoring, store
 from proxiloc.sinks.external import ParquetSnapshotClient, publish_external
 from proxiloc.sinks.history import append_history as write_history
 from proxiloc.sinks.history import read_history

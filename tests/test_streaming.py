@@ -6,11 +6,10 @@ import datetime as dt
 import os
 import time
 
-import pytest
-from conftest import UTC, data_dir, spark_rows
+from conftest import UTC, spark_rows
 
 from proxiloc.operators import decode, readings, scoring
-from proxiloc.plans import batch, jobs, streams
+from proxiloc.plans import jobs, streams
 from proxiloc.sources.tables import LOCATIONS_SCHEMA, READINGS_SCHEMA, read_table
 from proxiloc.streaming import jobs as stream_jobs
 from proxiloc.streaming.runner import await_all, write_end_marker
