@@ -147,6 +147,7 @@ def start_beacon_location_stream(
     ttl_ms: int | None = CURRENT_TTL_MS,
     available_now: bool = False,
     interval: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """The main job: raw messages to history rows and current-location store writes.
 
@@ -159,7 +160,7 @@ def start_beacon_location_stream(
     root = checkpoint.rstrip("/")
     control = control_folder(root)
     ensure_folder(spark, control)
-    messages = read_parquet_stream(spark, source, MESSAGES_SCHEMA)
+    messages = read_parquet_stream(spark, source, MESSAGES_SCHEMA, max_files_per_trigger)
     rejects = (
         decode.rejected_payloads(messages)
         .writeStream.format("parquet")

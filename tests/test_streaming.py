@@ -150,3 +150,59 @@ def test_clock_lead_guard_keeps_the_watermark_honest(spark, scratch):
     # the (S2, -40) reading two batches later is dropped; with it, it counts.
     assert guarded == [(S2, _stamp(9.999))]
     assert (S1, _stamp(9.999)) in unguarded
+
+
+def _split_messages(spark, folder, data, parts):
+    """The messages in publish order, one file per part, oldest first."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    os.makedirs(folder, exist_ok=True)
+    ordered = data.withColumn("_part", F.ntile(parts).over(Window.orderBy("publish_ts", "message_id")))
+    for i in range(1, parts + 1):
+        part = f"{folder}/tmp-{i}"
+        ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(part)
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.rename(f"{part}/{name}", f"{folder}/{i:03d}.parquet")
+                stamp = time.time() + i
+                os.utime(f"{folder}/{i:03d}.parquet", (stamp, stamp))
+
+
+def test_main_stream_restart_repeats_and_loses_nothing(spark, sf0001, scratch):
+    from proxiloc.sinks.history import read_history
+    from proxiloc.sinks.store import initialise_store, read_store
+    from proxiloc.sources.tables import MESSAGES_SCHEMA
+
+    messages = read_table(spark, sf0001, "beacon_messages")
+    store0 = read_table(spark, sf0001, "current_locations")
+
+    def run(work, staged):
+        src = f"{work}/src"
+        initialise_store(spark, f"{work}/store", store0)
+
+        def once():
+            await_all(*stream_jobs.start_beacon_location_stream(
+                spark, src, f"{work}/history", f"{work}/store", f"{work}/rejects", f"{work}/ck",
+                available_now=True, max_files_per_trigger=1))
+
+        _split_messages(spark, f"{work}/all", messages, 3)
+        os.makedirs(src, exist_ok=True)
+        for i in range(1, 4):
+            os.rename(f"{work}/all/{i:03d}.parquet", f"{src}/{i:03d}.parquet")
+            if staged:
+                once()
+                once()  # a restart with nothing new changes nothing
+        if not staged:
+            once()
+        write_end_marker(spark, stream_jobs.control_folder(f"{work}/ck"), MESSAGES_SCHEMA)
+        once()
+        return read_history(spark, f"{work}/history"), read_store(spark, f"{work}/store")
+
+    staged_history, staged_store = run(f"{scratch}/staged", True)
+    whole_history, whole_store = run(f"{scratch}/whole", False)
+    keys = spark_rows(staged_history.select("adv_addr", "datetime"))
+    assert max(keys.values()) == 1
+    assert spark_rows(staged_history) == spark_rows(whole_history)
+    assert spark_rows(staged_store) == spark_rows(whole_store)
+    assert sum(keys.values()) > 0
