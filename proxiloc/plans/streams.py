@@ -65,11 +65,21 @@ def nearest_sniffer_stream_median(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def nearest_sniffer_event_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sniffer_readings`` streamed with an event-time watermark; windows the watermark closed."""
+    """``sniffer_readings`` streamed with an event-time watermark, closed at the end of input."""
     work = new_workspace(spark, "nearest_sniffer_event_watermark")
-    output = f"{work}/locations"
+    checkpoint, output = f"{work}/checkpoint", f"{work}/locations"
     source = table_path(data_dir, "sniffer_readings")
-    await_all(jobs.start_event_time_stream(spark, source, output, f"{work}/checkpoint", available_now=True))
+
+    def run() -> None:
+        await_all(jobs.start_event_time_stream(spark, source, output, checkpoint, available_now=True))
+
+    run()
+    # The top-sniffer aggregation is chained after the scoring one and evicts
+    # its state one micro-batch later, so a second marker batch lets it close
+    # the windows the first one released.
+    for _ in range(2):
+        write_end_marker(spark, jobs.control_folder(checkpoint), READINGS_SCHEMA)
+        run()
     return spark.read.schema(LOCATIONS_SCHEMA).parquet(output)
 
 

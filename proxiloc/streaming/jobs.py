@@ -85,8 +85,15 @@ def start_event_time_stream(
     max_files_per_trigger: int | None = None,
     max_clock_lead: str | None = None,
 ) -> StreamingQuery:
-    """Stream readings to nearest-sniffer rows with an event-time watermark."""
-    readings = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
+    """Stream readings to nearest-sniffer rows with an event-time watermark.
+
+    Writing the end-of-input marker into ``<checkpoint>/_control`` closes the
+    windows still open.
+    """
+    control = control_folder(checkpoint)
+    ensure_folder(spark, control)
+    source_stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
+    readings = with_end_marker(spark, source_stream, control, READINGS_SCHEMA)
     located = nearest_sniffer_by_event_time(readings, method, size, delay, max_clock_lead=max_clock_lead)
     writer = (
         located.writeStream.format("parquet")

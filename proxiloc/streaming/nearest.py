@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from proxiloc.constants import BEACON_PREFIX, LATENESS_DELAY, SNIFFER_PREFIX, WINDOW
 from proxiloc.functions.windows import interval_micros, window_start_micros
-from proxiloc.operators.readings import filter_devices, is_late, known_devices
+from proxiloc.operators.readings import is_late, known_devices
 from proxiloc.operators.scoring import check_method, strongest_sniffer
 
 END_MARKER_COLUMN = "_end_of_input"
@@ -233,12 +233,16 @@ def nearest_sniffer_by_event_time(
     they reach the watermark (readings without a publish time are kept).
     """
     check_method(method)
-    kept = filter_devices(readings, beacon_prefix, sniffer_prefix)
+    counts = known_devices(beacon_prefix, sniffer_prefix)
     if max_clock_lead is not None:
         lead_us = interval_micros(max_clock_lead)
         ahead = F.unix_micros("datetime") > F.unix_micros("publish_ts") + F.lit(lead_us)
-        kept = kept.where(~F.coalesce(ahead, F.lit(False)))
-    clocked = kept.withWatermark("datetime", delay)
+        counts = counts & ~F.coalesce(ahead, F.lit(False))
+    if END_MARKER_COLUMN in readings.columns:
+        # The end-of-input marker must reach the watermark; its group (no
+        # beacon, a window at the end of time) never closes.
+        counts = counts | F.col(END_MARKER_COLUMN)
+    clocked = readings.where(counts).withWatermark("datetime", delay)
     score = F.avg("rssi") if method == "mean" else F.median("rssi")
     scores = (
         clocked.select(
@@ -252,7 +256,10 @@ def nearest_sniffer_by_event_time(
         .withColumnRenamed("window", "window_start")
     )
     top = strongest_sniffer(scores)
-    return top.select(
+    # The marker's group has no sniffer. This filter reads the aggregate's
+    # result, so Catalyst cannot push it down to the sources, where it
+    # would drop the marker before the watermark sees it.
+    return top.where(F.col("sniffer_addr").isNotNull()).select(
         "adv_addr",
         "sniffer_addr",
         F.timestamp_micros(F.unix_micros(F.col("window_start.end")) - F.lit(1000)).alias("datetime"),

@@ -43,6 +43,8 @@ def write_end_marker(spark: SparkSession, control_dir: str, schema: str) -> None
     columns = [c.strip().split()[0] for c in schema.split(",")]
     row = {c: None for c in columns}
     row["publish_ts"] = END_OF_TIME
+    if "datetime" in row:
+        row["datetime"] = END_OF_TIME
     marker = spark.createDataFrame([row], schema).withColumn(END_MARKER_COLUMN, F.lit(True))
     marker.coalesce(1).write.mode("append").parquet(control_dir)
 

@@ -206,3 +206,9 @@ def test_main_stream_restart_repeats_and_loses_nothing(spark, sf0001, scratch):
     assert spark_rows(staged_history) == spark_rows(whole_history)
     assert spark_rows(staged_store) == spark_rows(whole_store)
     assert sum(keys.values()) > 0
+
+
+def test_event_time_stream_over_one_batch_equals_batch(spark, sf001):
+    """Read as one micro-batch and closed by the marker, nothing is behind the watermark."""
+    expected = scoring.nearest_sniffer(read_table(spark, sf001, "sniffer_readings"))
+    assert spark_rows(streams.nearest_sniffer_event_watermark(spark, sf001)) == spark_rows(expected)
