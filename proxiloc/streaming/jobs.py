@@ -88,7 +88,9 @@ def start_event_time_stream(
     """Stream readings to nearest-sniffer rows with an event-time watermark.
 
     Writing the end-of-input marker into ``<checkpoint>/_control`` closes the
-    windows still open.
+    windows still open. The top-sniffer aggregation runs after the scoring
+    one and evicts a micro-batch later, so a finite replay writes the marker
+    and runs twice (see :func:`proxiloc.plans.streams.nearest_sniffer_event_watermark`).
     """
     control = control_folder(checkpoint)
     ensure_folder(spark, control)

@@ -100,3 +100,5 @@ def test_flagship_plan_stays_in_the_jvm(spark, sf001):
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "StringStartsWith" in plan
     assert "SinglePartition" not in plan
+    # Both aggregations combine on the map side before their shuffles.
+    assert "partial_avg" in plan and "partial_min" in plan
