@@ -6,7 +6,8 @@ import datetime as dt
 import os
 import time
 
-from conftest import UTC, spark_rows
+import pytest
+from conftest import UTC, data_dir, spark_rows
 
 from proxiloc.operators import decode, readings, scoring
 from proxiloc.plans import jobs, streams
@@ -19,9 +20,11 @@ B, Z = "18:7a:93:00:00:01", "18:7a:93:00:00:09"
 S1, S2, S3 = (f"b8:27:eb:00:00:0{i}" for i in (1, 2, 3))
 
 
-def test_publish_time_stream_equals_batch(spark, sf001):
-    expected = scoring.nearest_sniffer(readings.drop_late(read_table(spark, sf001, "sniffer_readings")))
-    assert spark_rows(streams.nearest_sniffer_stream(spark, sf001)) == spark_rows(expected)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_publish_time_stream_equals_batch(spark, folder):
+    where = data_dir(folder)
+    expected = scoring.nearest_sniffer(readings.drop_late(read_table(spark, where, "sniffer_readings")))
+    assert spark_rows(streams.nearest_sniffer_stream(spark, where)) == spark_rows(expected)
 
 
 def test_publish_time_stream_median_equals_batch(spark, sf001):
@@ -29,14 +32,18 @@ def test_publish_time_stream_median_equals_batch(spark, sf001):
     assert spark_rows(streams.nearest_sniffer_stream_median(spark, sf001)) == spark_rows(expected)
 
 
-def test_main_stream_equals_batch(spark, sf001):
-    decoded = readings.filter_devices(decode.decode_readings(read_table(spark, sf001, "beacon_messages")))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_main_stream_equals_batch(spark, folder):
+    where = data_dir(folder)
+    decoded = readings.filter_devices(decode.decode_readings(read_table(spark, where, "beacon_messages")))
     expected = scoring.nearest_sniffer(readings.drop_late(decoded))
-    assert spark_rows(streams.beacon_location_stream(spark, sf001)) == spark_rows(expected)
+    assert spark_rows(streams.beacon_location_stream(spark, where)) == spark_rows(expected)
 
 
-def test_store_stream_equals_batch(spark, sf001):
-    assert spark_rows(streams.current_location_stream(spark, sf001)) == spark_rows(jobs.publish_current(spark, sf001))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_store_stream_equals_batch(spark, folder):
+    where = data_dir(folder)
+    assert spark_rows(streams.current_location_stream(spark, where)) == spark_rows(jobs.publish_current(spark, where))
 
 
 def _write_files(spark, folder, files):
