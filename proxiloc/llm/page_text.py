@@ -194,7 +194,7 @@ def _render(element: Element, page: Page, indent: str = "", kept: bool = False)
         else:
             lines = 0 if part.name not in BLOCKS else 2 if part.name in PARAGRAPHS and not (part.name in ("ul", "ol") and indent) else 1
             page.break_line(lines) if lines else None
-            _render(part, page, indent + "  " if part.name in ("ul", "ol") and element.name == "li" else indent, kept or part.name in ("pre", "textarea"))
+            _render(part, page, indent, kept or part.name in ("pre", "textarea"))
             page.break_line(lines) if lines else None
 
 

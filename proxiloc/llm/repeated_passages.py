@@ -136,11 +136,12 @@ def without_repeated_passages(documents: DataFrame, window: int = 20) -> DataFra
     forks = firsts.groupBy("anchor").agg(F.min("path").alias("one"), F.max("path").alias("other")).where("one <> other")
     apart = firsts.join(forks, "anchor", "left_semi").select("first.*")
     apart = apart.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    windows = texts.join(apart, "doc_id").mapInArrow(lambda x: _windows(x, window), "hash long, start long, doc_id long")
+    # What is joined with the texts grows with them, so it is never broadcast.
+    windows = texts.join(apart.hint("merge"), "doc_id").mapInArrow(lambda x: _windows(x, window), "hash long, start long, doc_id long")
     windows = saved(spark, windows, "windows")
     first = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     within = windows.join(first, "hash").where(place != F.col("first")).select("doc_id", "start", F.lit(1).cast("long").alias("n"))
 
     spans = copies.unionByName(within).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    marked = documents.select("doc_id", "text").join(spans, "doc_id", "left")
+    marked = documents.select("doc_id", "text").join(spans.hint("merge"), "doc_id", "left")
     return marked.mapInArrow(lambda x: _kept(x, window), "doc_id long, kept_text string, n_words long, n_removed long")
