@@ -10,6 +10,10 @@ WINDOW = "10 seconds"
 # A reading is late when published at or after its window end plus this delay.
 LATENESS_DELAY = "10 seconds"
 
+# How far the publish times of a stream may be out of order: windows stay open
+# this much longer, so that redelivered and delayed messages still count.
+DISORDER = "2 hours"
+
 # Expiry of a written current location, in milliseconds (three minutes).
 CURRENT_TTL_MS = 180_000
 

@@ -36,6 +36,9 @@ STRICT_JSON_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
 }
 
+# Text that reads as a number; words like NaN or Infinity do not.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
@@ -50,6 +53,15 @@ def parse_object(text: Column, keys: Iterable[str]) -> Column:
     return F.from_json(text, ddl, STRICT_JSON_OPTIONS)
 
 
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """Let the session parse JSON whose nested objects repeat a key; the last value wins there too.
+
+    The VARIANT parser otherwise takes such text for malformed. Returns ``df``.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def is_object(parsed: Column) -> Column:
     """True when the parsed text began with a well-formed JSON object."""
     return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
@@ -133,7 +145,7 @@ def is_numeric_value(value: Column, kind: Column | None = None) -> Column:
     return (
         F.when(value.isNull(), F.lit(False))
         .when(_is_number(kind), F.lit(True))
-        .when(kind == "STRING", as_text.try_cast("double").isNotNull())
+        .when(kind == "STRING", as_text.rlike(NUMBER))
         .otherwise(F.lit(False))
     )
 

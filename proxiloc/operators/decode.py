@@ -20,6 +20,7 @@ from proxiloc.constants import (
 )
 from proxiloc.functions.codecs import payload_text
 from proxiloc.functions.json_values import (
+    accept_repeated_keys,
     evaluate_once,
     int_from_double,
     is_numeric_value,
@@ -58,7 +59,7 @@ def _fields(messages: DataFrame) -> DataFrame:
     expressions the next one reads several times.
     """
     j = F.col("_json")
-    parsed = messages.select(
+    parsed = accept_repeated_keys(messages).select(
         "*", parse_object(payload_text(F.col("payload")), READING_KEYS).alias("_json")
     )
     kinds = parsed.select("*", *[json_kind(j[k]).alias(f"_kind_{k}") for k in READING_KEYS])

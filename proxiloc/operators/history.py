@@ -73,7 +73,7 @@ def current_from_history(history: DataFrame) -> DataFrame:
     return latest_per_beacon(history)
 
 
-def history_updates(history: DataFrame, bucket: str = "1 hour") -> DataFrame:
+def with_previous_location(history: DataFrame, bucket: str = "1 hour") -> DataFrame:
     """Change feed: each later location of a beacon next to the one before it.
 
     Per beacon, the distinct times are taken in order and every time but the
@@ -112,17 +112,26 @@ def history_updates(history: DataFrame, bucket: str = "1 hour") -> DataFrame:
             "adv_addr",
             "datetime",
             "sniffer_addr",
-            F.lag("_last").over(across)["sniffer_addr"].alias("_prev"),
+            F.lag("_last").over(across).alias("_prev"),
         )
         .where(F.col("_prev").isNotNull())
     )
     rest = points.where(F.col("_prev_time").isNotNull()).select(
-        "adv_addr", "datetime", "sniffer_addr", F.col("_prev_in").alias("_prev")
+        "adv_addr",
+        "datetime",
+        "sniffer_addr",
+        F.struct(F.col("_prev_time").alias("datetime"), F.col("_prev_in").alias("sniffer_addr")).alias("_prev"),
     )
     return firsts.unionByName(rest).select(
         "adv_addr",
         "datetime",
-        F.col("_prev").alias("old_sniffer_addr"),
+        F.col("_prev.datetime").alias("old_datetime"),
+        F.col("_prev.sniffer_addr").alias("old_sniffer_addr"),
         F.col("sniffer_addr").alias("new_sniffer_addr"),
-        (F.col("_prev") != F.col("sniffer_addr")).alias("changed"),
+        (F.col("_prev.sniffer_addr") != F.col("sniffer_addr")).alias("changed"),
     )
+
+
+def history_updates(history: DataFrame, bucket: str = "1 hour") -> DataFrame:
+    """For every beacon, each later location next to the one before it (see ``with_previous_location``)."""
+    return with_previous_location(history, bucket).drop("old_datetime")

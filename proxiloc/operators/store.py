@@ -23,6 +23,7 @@ from proxiloc.constants import (
 )
 from proxiloc.functions.codecs import encode_location
 from proxiloc.functions.json_values import (
+    accept_repeated_keys,
     evaluate_once,
     is_object,
     lenient_double,
@@ -44,7 +45,7 @@ def decode_store(store: DataFrame) -> DataFrame:
     years 1 to 9999.
     """
     j = F.col("_loc")
-    parsed = store.select("*", parse_object(F.col("value"), LOCATION_KEYS).alias("_loc"))
+    parsed = accept_repeated_keys(store).select("*", parse_object(F.col("value"), LOCATION_KEYS).alias("_loc"))
     has_fields = j["sniffer_addr"].isNotNull() & j["adv_addr"].isNotNull() & j["datetime"].isNotNull()
     ms = seconds_to_millis(lenient_double(j["datetime"]))
     problem = (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proxiloc.operators import decode, history, monitoring, readings, scoring, store
+from proxiloc.operators import decode, history, monitoring, places, readings, scoring, store
 from proxiloc.sources.tables import read_table
 
 
@@ -282,3 +282,31 @@ def publish_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after writing the history's newest locations with expiry, not persisted."""
     return store.publish_current(_history(spark, data_dir), _store(spark, data_dir))
 
+
+
+# Places and movement --------------------------------------------------------
+
+
+def location_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each beacon stayed at a sniffer."""
+    return places.location_dwell(_history(spark, data_dir))
+
+
+def sniffer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sniffer heard and won per hour, to find dead or misplaced ones."""
+    return places.sniffer_coverage(_readings(spark, data_dir))
+
+
+def sniffer_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many beacons were at each sniffer per hour."""
+    return places.sniffer_occupancy(_history(spark, data_dir))
+
+
+def movement_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between sniffers per hour."""
+    return places.movement_flows(_history(spark, data_dir))
+
+
+def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that several beacons share, such as factory defaults."""
+    return places.shared_addresses(_readings(spark, data_dir))

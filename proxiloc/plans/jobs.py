@@ -19,7 +19,7 @@ from proxiloc.operators import decode, scoring, store
 from proxiloc.sinks.external import ParquetSnapshotClient, publish_external
 from proxiloc.sinks.history import append_history as write_history
 from proxiloc.sinks.history import read_history
-from proxiloc.sinks.store import apply_to_store, initialise_store, latest_version, read_store, snapshot_path
+from proxiloc.sinks.store import apply_to_store, initialise_store, claim_version, read_store, snapshot_path
 from proxiloc.sinks.workspace import new_workspace
 from proxiloc.sources.tables import read_table
 
@@ -62,15 +62,14 @@ def backfill(
     history_path: str,
     store_path: str,
     rejects_path: str,
-    batch_id: str = "backfill",
-    store_version: int | None = None,
+    batch_id: str,
     method: str = "mean",
 ) -> None:
     """Batch rerun of the main job over archived raw messages.
 
     Every accepted reading of a known device counts; nothing is late. The
     nearest sniffer per beacon and 10-second window goes to the history (a
-    rerun with the same ``batch_id`` replaces its rows) and into the store;
+    rerun with the same ``batch_id`` replaces its rows, so each archive needs its own) and into the store;
     rejected payloads are written with their reason to ``rejects_path``.
     """
     scoring.check_method(method)
@@ -90,9 +89,7 @@ def backfill(
             .parquet(rejects_path)
         )
         locations = scoring.nearest_sniffer(decode.accepted(classified), method=method)
-        if store_version is None:
-            store_version = (latest_version(spark, store_path) or 0) + 1
-        fan_out(spark, locations, history_path, store_path, batch_id, store_version)
+        fan_out(spark, locations, history_path, store_path, batch_id, claim_version(spark, store_path, batch_id))
     finally:
         classified.unpersist()
 
@@ -150,7 +147,9 @@ def fan_out_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def beacon_location_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill over ``beacon_messages``; returns the history rows it wrote."""
-    work, history_path, store_path = _seeded(spark, data_dir, "beacon_location_backfill")
+    work = new_workspace(spark, "beacon_location_backfill")
+    history_path, store_path = f"{work}/history", f"{work}/store"
+    initialise_store(spark, store_path, read_table(spark, data_dir, "current_locations"))
     backfill(
         spark,
         read_table(spark, data_dir, "beacon_messages"),
@@ -159,8 +158,7 @@ def beacon_location_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/rejects",
         batch_id="backfill",
     )
-    written = read_history(spark, history_path, with_batch=True)
-    return written.where(F.col("batch") == "backfill").select("adv_addr", "sniffer_addr", "datetime")
+    return read_history(spark, history_path)
 
 
 def publish_current(spark: SparkSession, data_dir: str) -> DataFrame:

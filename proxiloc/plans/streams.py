@@ -22,7 +22,7 @@ from proxiloc.sources.tables import (
     table_path,
 )
 from proxiloc.streaming import jobs
-from proxiloc.streaming.runner import await_all, write_end_marker
+from proxiloc.streaming.runner import await_all, ensure_folder, write_end_marker
 
 
 def read_payloads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +45,12 @@ def _nearest_stream(spark: SparkSession, data_dir: str, method: str) -> DataFram
     checkpoint, output = f"{work}/checkpoint", f"{work}/locations"
     source = table_path(data_dir, "sniffer_readings")
 
-    def run() -> None:
-        await_all(jobs.start_nearest_sniffer_stream(spark, source, output, checkpoint, method, available_now=True))
+    def run(closing: bool = False) -> None:
+        await_all(jobs.start_nearest_sniffer_stream(spark, source, output, checkpoint, method, available_now=True, closing=closing))
 
     run()
     write_end_marker(spark, jobs.control_folder(checkpoint), READINGS_SCHEMA)
-    run()
+    run(closing=True)
     return spark.read.schema(LOCATIONS_SCHEMA).parquet(output)
 
 
@@ -70,8 +70,8 @@ def nearest_sniffer_event_watermark(spark: SparkSession, data_dir: str) -> DataF
     checkpoint, output = f"{work}/checkpoint", f"{work}/locations"
     source = table_path(data_dir, "sniffer_readings")
 
-    def run() -> None:
-        await_all(jobs.start_event_time_stream(spark, source, output, checkpoint, available_now=True))
+    def run(closing: bool = False) -> None:
+        await_all(jobs.start_event_time_stream(spark, source, output, checkpoint, available_now=True, closing=closing))
 
     run()
     # The top-sniffer aggregation is chained after the scoring one and evicts
@@ -79,7 +79,7 @@ def nearest_sniffer_event_watermark(spark: SparkSession, data_dir: str) -> DataF
     # the windows the first one released.
     for _ in range(2):
         write_end_marker(spark, jobs.control_folder(checkpoint), READINGS_SCHEMA)
-        run()
+        run(closing=True)
     return spark.read.schema(LOCATIONS_SCHEMA).parquet(output)
 
 
@@ -94,16 +94,17 @@ def beacon_location_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     initialise_store(spark, store_path, read_table(spark, data_dir, "current_locations"))
     source = table_path(data_dir, "beacon_messages")
 
-    def run() -> None:
+    def run(closing: bool = False) -> None:
         await_all(
             *jobs.start_beacon_location_stream(
-                spark, source, history_path, store_path, f"{work}/rejects", checkpoint, available_now=True
+                spark, source, history_path, store_path, f"{work}/rejects", checkpoint, available_now=True, closing=closing
             )
         )
 
     run()
     write_end_marker(spark, jobs.control_folder(checkpoint), MESSAGES_SCHEMA)
-    run()
+    run(closing=True)
+    ensure_folder(spark, history_path)  # nothing was written if no reading counted
     return read_history(spark, history_path)
 
 
@@ -132,5 +133,6 @@ def current_location_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change feed of the streaming upsert: one row per replaced stored location."""
     _, updates_path = _store_stream(spark, data_dir, with_updates=True)
+    ensure_folder(spark, updates_path)
     schema = "adv_addr STRING, datetime TIMESTAMP, old_sniffer_addr STRING, new_sniffer_addr STRING, batch BIGINT"
     return spark.read.schema(schema).parquet(updates_path)

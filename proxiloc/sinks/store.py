@@ -115,6 +115,24 @@ def write_changes(changes: DataFrame, path: str, version: int) -> None:
     ).parquet(version_path(_changes(path), version))
 
 
+def claim_version(spark: SparkSession, path: str, writer: str) -> int:
+    """The store version for one write, named by ``writer``, such as a job and its micro-batch.
+
+    A new name gets the version after all that are written or claimed; a name
+    seen before (a replay) gets its own version again and so rewrites it.
+    """
+    fs, root, jvm = _fs(spark, f"{path.rstrip('/')}/claims")
+    claims = {}
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            number, _, name = status.getPath().getName().partition("-")
+            claims[name] = int(number)
+    if writer not in claims:
+        claims[writer] = max([latest_version(spark, path) or 0, *claims.values()]) + 1
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(root, f"{claims[writer]:020d}-{writer}"))
+    return claims[writer]
+
+
 def apply_to_store(
     spark: SparkSession,
     path: str,

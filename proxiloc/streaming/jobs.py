@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from proxiloc.constants import CURRENT_TTL_MS, LATENESS_DELAY, WINDOW
+from proxiloc.constants import CURRENT_TTL_MS, DISORDER, LATENESS_DELAY, WINDOW
 from proxiloc.operators import decode
 from proxiloc.operators.store import blocking_problems, location_updates, publish_changes
 from proxiloc.sinks.history import append_history
-from proxiloc.sinks.store import apply_to_store
+from proxiloc.sinks.store import apply_to_store, claim_version
 from proxiloc.sources.tables import LOCATIONS_SCHEMA, MESSAGES_SCHEMA, READINGS_SCHEMA, read_parquet_stream
 from proxiloc.streaming.nearest import (
     END_MARKER_COLUMN,
     nearest_sniffer_by_event_time,
     nearest_sniffer_by_publish_time,
 )
-from proxiloc.streaming.runner import ensure_folder, with_end_marker
+from proxiloc.streaming.runner import ensure_folder, refuse_ended_input, with_end_marker
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -35,6 +35,14 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+def _writer(batch: DataFrame, epoch_id: int) -> str:
+    """A name for one micro-batch of one streaming query, the same when it is replayed.
+
+    The query's id is kept in its checkpoint, so jobs that share a sink never share names.
+    """
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{epoch_id}"
+
+
 def control_folder(checkpoint: str) -> str:
     """Folder watched for the end-of-input marker of the job checkpointed at ``checkpoint``."""
     return f"{checkpoint.rstrip('/')}/_control"
@@ -48,10 +56,11 @@ def start_nearest_sniffer_stream(
     method: str = "mean",
     size: str = WINDOW,
     delay: str = LATENESS_DELAY,
-    disorder: str = "0 seconds",
+    disorder: str = DISORDER,
     available_now: bool = False,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    closing: bool = False,
 ) -> StreamingQuery:
     """Stream readings at ``source`` to nearest-sniffer rows appended to ``output_path``.
 
@@ -60,6 +69,8 @@ def start_nearest_sniffer_stream(
     """
     control = control_folder(checkpoint)
     ensure_folder(spark, control)
+    if not closing:
+        refuse_ended_input(spark, control)
     source_stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
     readings = with_end_marker(spark, source_stream, control, READINGS_SCHEMA)
     located = nearest_sniffer_by_publish_time(readings, method, size, delay, disorder)
@@ -83,6 +94,7 @@ def start_event_time_stream(
     available_now: bool = False,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    closing: bool = False,
     max_clock_lead: str | None = None,
 ) -> StreamingQuery:
     """Stream readings to nearest-sniffer rows with an event-time watermark.
@@ -94,6 +106,8 @@ def start_event_time_stream(
     """
     control = control_folder(checkpoint)
     ensure_folder(spark, control)
+    if not closing:
+        refuse_ended_input(spark, control)
     source_stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
     readings = with_end_marker(spark, source_stream, control, READINGS_SCHEMA)
     located = nearest_sniffer_by_event_time(readings, method, size, delay, max_clock_lead=max_clock_lead)
@@ -152,23 +166,27 @@ def start_beacon_location_stream(
     method: str = "mean",
     size: str = WINDOW,
     delay: str = LATENESS_DELAY,
-    disorder: str = "0 seconds",
+    disorder: str = DISORDER,
     ttl_ms: int | None = CURRENT_TTL_MS,
     available_now: bool = False,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    closing: bool = False,
 ) -> list[StreamingQuery]:
     """The main job: raw messages to history rows and current-location store writes.
 
     Messages are decoded (rejects go to ``rejects_path`` with their reason,
     never stopping the job), filtered to known devices, scored per beacon and
     window with publish-time lateness, and every closed window is fed to both
-    sinks from one computation per micro-batch: appended to the history as
-    batch ``epoch_id`` and merged into store version ``epoch_id + 1``.
+    sinks from one computation per micro-batch, under a name of its own in the
+    history and a version of its own in the store. ``closing`` starts the job
+    once more after the end-of-input marker was written.
     """
     root = checkpoint.rstrip("/")
     control = control_folder(root)
     ensure_folder(spark, control)
+    if not closing:
+        refuse_ended_input(spark, control)
     messages = read_parquet_stream(spark, source, MESSAGES_SCHEMA, max_files_per_trigger)
     rejects = (
         decode.rejected_payloads(messages)
@@ -190,8 +208,9 @@ def start_beacon_location_stream(
         try:
             if batch.isEmpty():
                 return
-            append_history(batch, history_path, epoch_id)
-            _publish_batch(spark, batch, store_path, epoch_id + 1, ttl_ms)
+            writer = _writer(batch, epoch_id)
+            append_history(batch, history_path, writer)
+            _publish_batch(spark, batch, store_path, claim_version(spark, store_path, writer), ttl_ms)
         finally:
             batch.unpersist()
 
@@ -215,8 +234,8 @@ def start_current_location_stream(
     """Upsert appended history rows streaming from ``source`` into the keyed store.
 
     Each micro-batch's newest location per beacon is merged under the rules
-    of :func:`proxiloc.operators.store.publish_current` into store version
-    ``epoch_id + 1``, writing only the keys that change; the unreadable
+    of :func:`proxiloc.operators.store.publish_current` into a store version
+    of its own, writing only the keys that change; the unreadable
     stored values that block the batch's keys are reported beside it, and
     with ``updates_path`` every replacement is written to a change feed.
     """
@@ -227,7 +246,8 @@ def start_current_location_stream(
         try:
             if batch.isEmpty():
                 return
-            _publish_batch(spark, batch, store_path, epoch_id + 1, ttl_ms, updates_path)
+            version = claim_version(spark, store_path, _writer(batch, epoch_id))
+            _publish_batch(spark, batch, store_path, version, ttl_ms, updates_path)
         finally:
             batch.unpersist()
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from proxiloc.constants import BEACON_PREFIX, LATENESS_DELAY, SNIFFER_PREFIX, WINDOW
+from proxiloc.constants import BEACON_PREFIX, DISORDER, LATENESS_DELAY, SNIFFER_PREFIX, WINDOW
 from proxiloc.functions.windows import interval_micros, window_start_micros
 from proxiloc.operators.readings import is_late, known_devices
 from proxiloc.operators.scoring import check_method, strongest_sniffer
@@ -150,7 +150,7 @@ def nearest_sniffer_by_publish_time(
     method: str = "mean",
     size: str = WINDOW,
     delay: str = LATENESS_DELAY,
-    watermark: str | None = "0 seconds",
+    watermark: str | None = DISORDER,
     beacon_prefix: str = BEACON_PREFIX,
     sniffer_prefix: str = SNIFFER_PREFIX,
     span: str = "1 minute",

@@ -5,9 +5,10 @@ moments would stay open forever. An end-of-input marker fixes that: a
 second, tiny file source (the control folder) whose single row carries a
 publish time far in the future and ``_end_of_input = true``.
 Unioned with the data before the watermark, it advances the clock past every
-open window; the operators then drop it. Writing the marker is how an
-operator shuts a stream down cleanly, and how a replay of a finite input
-ends.
+open window; the operators then drop it. The marker ends an input for good: the
+clock is saved in the checkpoint, so nothing sent later would count, and a job
+whose input has ended refuses to start again. To pause a job, just stop its
+query; open windows stay in the checkpoint and go on after a restart.
 """
 
 from __future__ import annotations
@@ -49,6 +50,14 @@ def write_end_marker(spark: SparkSession, control_dir: str, schema: str) -> None
     marker.coalesce(1).write.mode("append").parquet(control_dir)
 
 
+def refuse_ended_input(spark: SparkSession, control_dir: str) -> None:
+    """Raise if the end-of-input marker was written to ``control_dir``, as new data would be dropped."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(control_dir)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if any(status.getPath().getName().endswith(".parquet") for status in fs.listStatus(hpath)):
+        raise RuntimeError(f"the input of this job has ended ({control_dir}); start it with a new checkpoint folder")
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create folder ``path`` if missing, so a file stream can watch it."""
     jvm = spark.sparkContext._jvm

@@ -50,9 +50,9 @@ def test_fan_out_replay_changes_neither_sink(spark, sf001, scratch):
 def test_backfill_rerun_replaces_its_rows(spark, sf001, scratch):
     history_path, store_path = f"{scratch}/history", f"{scratch}/store"
     messages = read_table(spark, sf001, "beacon_messages")
-    jobs.backfill(spark, messages, history_path, store_path, f"{scratch}/rejects")
+    jobs.backfill(spark, messages, history_path, store_path, f"{scratch}/rejects", "archive")
     once = spark_rows(hist.read_history(spark, history_path))
-    jobs.backfill(spark, messages, history_path, store_path, f"{scratch}/rejects")
+    jobs.backfill(spark, messages, history_path, store_path, f"{scratch}/rejects", "archive")
     assert spark_rows(hist.read_history(spark, history_path)) == once
     rejects = spark.read.parquet(f"{scratch}/rejects")
     assert spark_rows(rejects.drop("batch")) == spark_rows(decode.rejected_payloads(messages))

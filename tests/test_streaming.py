@@ -113,18 +113,20 @@ def test_publish_time_stream_closes_and_restarts(spark, scratch):
     _write_files(spark, f"{scratch}/in", files)
     ck, out = f"{scratch}/ck", f"{scratch}/out"
 
-    def run():
+    def run(closing=False):
         await_all(
             stream_jobs.start_nearest_sniffer_stream(
-                spark, f"{scratch}/in", out, ck, available_now=True, max_files_per_trigger=1
+                spark, f"{scratch}/in", out, ck, available_now=True, max_files_per_trigger=1, closing=closing
             )
         )
 
     run()
     run()
     write_end_marker(spark, stream_jobs.control_folder(ck), READINGS_SCHEMA)
-    run()
-    run()
+    with pytest.raises(RuntimeError):
+        run()
+    run(closing=True)
+    run(closing=True)
     got = sorted((r.sniffer_addr, r.datetime) for r in spark.read.schema(LOCATIONS_SCHEMA).parquet(out).collect())
     stamp = lambda s: (T0 + dt.timedelta(seconds=s)).replace(tzinfo=None)
     assert got == sorted([(S1, stamp(9.999)), (S2, stamp(19.999)), (S1, stamp(29.999))])
@@ -188,10 +190,10 @@ def test_main_stream_restart_repeats_and_loses_nothing(spark, sf0001, scratch):
         src = f"{work}/src"
         initialise_store(spark, f"{work}/store", store0)
 
-        def once():
+        def once(closing=False):
             await_all(*stream_jobs.start_beacon_location_stream(
                 spark, src, f"{work}/history", f"{work}/store", f"{work}/rejects", f"{work}/ck",
-                available_now=True, max_files_per_trigger=1))
+                available_now=True, max_files_per_trigger=1, closing=closing))
 
         _split_messages(spark, f"{work}/all", messages, 3)
         os.makedirs(src, exist_ok=True)
@@ -203,7 +205,7 @@ def test_main_stream_restart_repeats_and_loses_nothing(spark, sf0001, scratch):
         if not staged:
             once()
         write_end_marker(spark, stream_jobs.control_folder(f"{work}/ck"), MESSAGES_SCHEMA)
-        once()
+        once(closing=True)
         return read_history(spark, f"{work}/history"), read_store(spark, f"{work}/store")
 
     staged_history, staged_store = run(f"{scratch}/staged", True)
@@ -219,3 +221,28 @@ def test_event_time_stream_over_one_batch_equals_batch(spark, sf001):
     """Read as one micro-batch and closed by the marker, nothing is behind the watermark."""
     expected = scoring.nearest_sniffer(read_table(spark, sf001, "sniffer_readings"))
     assert spark_rows(streams.nearest_sniffer_event_watermark(spark, sf001)) == spark_rows(expected)
+
+
+def test_stream_of_many_files_equals_batch(spark, sf0001, scratch):
+    """Rows that arrive in later micro-batches, behind newer ones, still count in their window."""
+    from proxiloc.operators.readings import drop_late
+
+    readings = read_table(spark, sf0001, "sniffer_readings")
+    rows = readings.collect()
+    _write_files(spark, f"{scratch}/in", [rows[i::8] for i in range(8)])
+    ck, out = f"{scratch}/ck", f"{scratch}/out"
+    for closing in (False, True):
+        if closing:
+            write_end_marker(spark, stream_jobs.control_folder(ck), READINGS_SCHEMA)
+        await_all(stream_jobs.start_nearest_sniffer_stream(
+            spark, f"{scratch}/in", out, ck, available_now=True, max_files_per_trigger=1, disorder="9 days", closing=closing))
+    expected = scoring.nearest_sniffer(drop_late(readings))
+    assert spark_rows(spark.read.schema(LOCATIONS_SCHEMA).parquet(out)) == spark_rows(expected)
+
+
+def test_writers_of_one_store_and_history_keep_each_others_rows(spark, scratch):
+    """Two streams with checkpoints of their own write to the same sinks."""
+    from proxiloc.sinks.store import claim_version
+
+    store = f"{scratch}/store"
+    assert [claim_version(spark, store, x) for x in ("a-0", "b-0", "a-1", "b-0", "a-0")] == [1, 2, 3, 2, 1]
