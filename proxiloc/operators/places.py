@@ -76,14 +76,14 @@ def movement_flows(locations: DataFrame) -> DataFrame:
     return moves.groupBy(*keys).agg(F.count("*").alias("moves"), F.countDistinct("adv_addr").alias("beacons"), F.median(seconds).alias("median_seconds"))
 
 
-def shared_addresses(readings: DataFrame, size: str = WINDOW, times: float = 3.0) -> DataFrame:
-    """Beacon addresses heard by far more sniffers at once than one tag can reach.
+def shared_addresses(readings: DataFrame, size: str = HOUR, times: float = 3.0) -> DataFrame:
+    """Beacon addresses heard by far more sniffers within an hour than one tag can reach.
 
-    ``sniffers_at_once`` is the mean number of sniffers that hear the address in a window; it is reported
+    ``sniffers_heard_by`` is the mean number of sniffers that hear the address in an hour; it is reported
     where it exceeds ``times`` the median over all addresses, which is given as ``typical``.
     """
     placed = _placed(filter_devices(readings), size)
     at_once = placed.groupBy("adv_addr", "w").agg(F.count("*").alias("n"))
-    beacons = at_once.groupBy("adv_addr").agg(F.count("*").alias("n_windows"), F.avg("n").alias("sniffers_at_once"), F.max("n").alias("most_at_once"))
-    typical = beacons.agg(F.percentile_approx("sniffers_at_once", 0.5, 10_000).alias("typical"))
-    return beacons.crossJoin(F.broadcast(typical)).where(F.col("sniffers_at_once") > F.lit(times) * F.col("typical"))
+    beacons = at_once.groupBy("adv_addr").agg(F.count("*").alias("n_hours"), F.avg("n").alias("sniffers_heard_by"), F.max("n").alias("most_in_an_hour"))
+    typical = beacons.agg(F.percentile_approx("sniffers_heard_by", 0.5, 10_000).alias("typical"))
+    return beacons.crossJoin(F.broadcast(typical)).where(F.col("sniffers_heard_by") > F.lit(times) * F.col("typical"))
