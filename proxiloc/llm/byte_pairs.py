@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 #: The split pattern of the public rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text that are encoded at a time, beyond a single longer document.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 3_000_000
 #: Longer pieces are merged by a queue, as each turn of the recursion reads a piece from start to end.
 LONG_PIECE = 400
 
@@ -78,7 +78,7 @@ class Vocabulary:
     def __init__(self, ranks: bytes):
         pairs = [line.split() for line in ranks.splitlines() if line.strip()]
         self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self.put("given", {"id": pa.array(self.ids.values(), pa.int64()), "hex": pa.array([x.hex() for x in self.ids])})
         self.db.execute("CREATE TABLE ranks AS SELECT * FROM given")
         self.db.execute(MERGES)
