@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with a public vocabulary, as recursive DuckDB queries per partition.
 
 Texts are cut into pieces by the vocabulary's split pattern. The distinct pieces of a block of documents
-start as lists of byte tokens. Each turn of the recursion joins the neighbouring tokens with the merge
+that no block before it had start as lists of byte tokens. Each turn of the recursion joins the neighbouring tokens with the merge
 table and contracts each piece's leftmost pair of lowest rank, until no pair of any piece can be merged.
 Ordered aggregation then puts the tokens of each document, or the bytes of its tokens, in a row.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -24,6 +25,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK_CHARS = 3_000_000
 #: Longer pieces are merged by a queue, as each turn of the recursion reads a piece from start to end.
 LONG_PIECE = 400
+#: Once a task holds the tokens of so many distinct pieces, it starts anew with the next block.
+HELD_PIECES = 500_000
 
 #: Every pair of tokens that joins to a token, with the id of that token, which is its rank.
 MERGES = """
@@ -82,11 +85,17 @@ class Vocabulary:
         self.put("given", {"id": pa.array(self.ids.values(), pa.int64()), "hex": pa.array([x.hex() for x in self.ids])})
         self.db.execute("CREATE TABLE ranks AS SELECT * FROM given")
         self.db.execute(MERGES)
-        self.bytes = [self.ids[bytes([x])] for x in range(256)]
+        self.bytes = np.array([self.ids[bytes([x])] for x in range(256)])
+        self.forget()
 
     def put(self, name: str, columns: dict) -> None:
         self.db.register(name, pa.table(columns))
 
+    def forget(self) -> None:
+        """Drops the pieces encoded so far."""
+        self.known: dict[str, int] = {}
+        self.db.execute("CREATE OR REPLACE TABLE encoded (piece BIGINT, tokens BIGINT[])")
+
     def merged_by_queue(self, piece: bytes) -> list[int]:
         """The tokens of one long piece: pairs wait in a queue by rank and place."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
@@ -113,30 +122,36 @@ class Vocabulary:
             offer(i)
         return [self.ids[x] for x in parts if x]
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The token ids of each text; none for a null or empty one."""
-        known: dict[str, int] = {}
-        places = [np.fromiter((known.setdefault(x, len(known)) for x in regex.findall(PATTERN, text or "")), np.int64) for text in texts]
-        out = [np.zeros(0, np.int32)] * len(texts)
-        if not known:
-            return out
-        whole, short, starts = {}, [], []
-        for text, piece in known.items():
-            raw = text.encode()
+    def merge(self, pieces: dict[int, bytes]) -> None:
+        """Adds the tokens of numbered pieces to table encoded."""
+        whole, short = {}, {}
+        for piece, raw in pieces.items():
             if raw in self.ids:
                 whole[piece] = [self.ids[raw]]
             elif len(raw) > LONG_PIECE:
                 whole[piece] = self.merged_by_queue(raw)
             else:
-                short.append(piece)
-                starts.append([self.bytes[x] for x in raw])
-        lists = pa.list_(pa.int64())
-        self.put("pieces", {"piece": pa.array(short, pa.int64()), "tokens": pa.array(starts, lists)})
-        self.put("others", {"piece": pa.array(list(whole), pa.int64()), "tokens": pa.array(list(whole.values()), lists)})
-        self.db.execute(f"CREATE OR REPLACE TABLE encoded AS SELECT * FROM others UNION ALL ({CONTRACTED})")
-        lengths = [len(x) for x in places]
-        joined = np.concatenate(places)
-        self.put("places", {"document": np.repeat(np.arange(len(texts)), lengths), "place": np.arange(len(joined)), "piece": joined})
+                short[piece] = raw
+        ends = np.cumsum([0, *map(len, short.values())]).astype(np.int32)
+        starts = pa.ListArray.from_arrays(ends, self.bytes[np.frombuffer(b"".join(short.values()), np.uint8)])
+        self.put("pieces", {"piece": pa.array(short, pa.int64()), "tokens": starts})
+        self.put("others", {"piece": pa.array(whole, pa.int64()), "tokens": pa.array(whole.values(), pa.list_(pa.int64()))})
+        self.db.execute(f"INSERT INTO encoded SELECT * FROM others UNION ALL ({CONTRACTED})")
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The token ids of each text; none for a null or empty one."""
+        found = [regex.findall(PATTERN, text or "") for text in texts]
+        lengths = [len(x) for x in found]
+        out = [np.zeros(0, np.int32)] * len(texts)
+        if not any(lengths):
+            return out
+        if len(self.known) > HELD_PIECES:
+            self.forget()
+        pieces = pa.array(chain.from_iterable(found), pa.large_string(), size=sum(lengths)).dictionary_encode()
+        distinct, before = pieces.dictionary.to_pylist(), len(self.known)
+        numbers = np.fromiter((self.known.setdefault(x, len(self.known)) for x in distinct), np.int64)
+        self.merge({int(n): x.encode() for n, x in zip(numbers, distinct, strict=True) if n >= before})
+        self.put("places", {"document": np.repeat(np.arange(len(texts)), lengths), "place": np.arange(len(pieces)), "piece": numbers[pieces.indices]})
         rows = self.db.sql(IN_ORDER).to_arrow_table()
         for document, ids in zip(rows.column("document").to_pylist(), rows.column("ids"), strict=True):
             out[document] = np.asarray(ids.values).astype(np.int32)
