@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from proxiloc.llm import byte_pairs, near_vectors, quality_model, queries
+from proxiloc.llm import byte_pairs, near_vectors, quality_model, queries, similar_sets
 from proxiloc.llm.hash_shards import assign_shards
 from proxiloc.llm.page_text import render_pages, visible_text
 from proxiloc.llm.pseudonyms import Permutation, Pseudonyms, luhn_digit, pseudonymize
@@ -64,8 +64,9 @@ def test_connected_groups_of_paths_stars_and_loops(spark):
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 5 for i in range(5, 40)}, 1: 1, 2: 1}
 
 
-@pytest.mark.parametrize(("words", "percent", "lower"), [(3, 90, True), (5, 80, False)])
-def test_similar_documents_equal_all_pairs(documents, words, percent, lower):
+@pytest.mark.parametrize(("words", "percent", "lower", "block"), [(3, 90, True, 1024), (5, 80, False, 1024), (5, 80, False, 6)])
+def test_similar_documents_equal_all_pairs(documents, monkeypatch, words, percent, lower, block):
+    monkeypatch.setattr(similar_sets, "BLOCK_DOCUMENTS", block)  # the small one splits families
     given = {r["doc_id"]: r["text"] for r in documents.collect()}
     sets = {}
     for doc, text in given.items():
