@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding with a public vocabulary, as recursive DuckDB queries per partition.
 
 Texts are cut into pieces by the vocabulary's split pattern. The distinct pieces of a block of documents
-that no block before it had start as lists of byte tokens. Each turn of the recursion joins the neighbouring tokens with the merge
-table and contracts each piece's leftmost pair of lowest rank, until no pair of any piece can be merged.
-Ordered aggregation then puts the tokens of each document, or the bytes of its tokens, in a row.
+that no block before it had start as lists of byte tokens. Each turn of the recursion joins the neighbouring
+tokens with the merge table and contracts each piece's leftmost pair of lowest rank, until no pair of any
+piece can be merged. The tokens of a document are those of its pieces in turn. Ordered aggregation decodes
+them: it puts the bytes of a document's tokens in a row.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import duckdb
@@ -25,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK_CHARS = 3_000_000
 #: Longer pieces are merged by a queue, as each turn of the recursion reads a piece from start to end.
 LONG_PIECE = 400
-#: Once a task holds the tokens of so many distinct pieces, it starts anew with the next block.
+#: Once a process holds the tokens of so many distinct pieces, it starts anew with the next block.
 HELD_PIECES = 500_000
 
 #: Every pair of tokens that joins to a token, with the id of that token, which is its rank.
@@ -56,12 +58,6 @@ WITH RECURSIVE turns AS (
 SELECT piece, arg_min(tokens, len(tokens)) AS tokens FROM turns GROUP BY piece
 """
 
-#: From tables places (document, place, piece) and encoded (piece, tokens): each document's tokens in order.
-IN_ORDER = """
-SELECT document, flatten(list(tokens ORDER BY place)) AS ids
-FROM places JOIN encoded USING (piece) GROUP BY document
-"""
-
 #: From table tokens (document, place, id): each document's bytes in order, as hexadecimal digits.
 DECODED = """
 SELECT document, string_agg(hex, '' ORDER BY place) AS hex
@@ -76,7 +72,7 @@ def read_ranks(path: str) -> bytes:
 
 
 class Vocabulary:
-    """A vocabulary and its merge table in an in-memory database of one task."""
+    """A vocabulary and its merge table in an in-memory database, with the tokens of the pieces met so far."""
 
     def __init__(self, ranks: bytes):
         pairs = [line.split() for line in ranks.splitlines() if line.strip()]
@@ -94,7 +90,7 @@ class Vocabulary:
     def forget(self) -> None:
         """Drops the pieces encoded so far."""
         self.known: dict[str, int] = {}
-        self.db.execute("CREATE OR REPLACE TABLE encoded (piece BIGINT, tokens BIGINT[])")
+        self.tokens, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def merged_by_queue(self, piece: bytes) -> list[int]:
         """The tokens of one long piece: pairs wait in a queue by rank and place."""
@@ -123,7 +119,7 @@ class Vocabulary:
         return [self.ids[x] for x in parts if x]
 
     def merge(self, pieces: dict[int, bytes]) -> None:
-        """Adds the tokens of numbered pieces to table encoded."""
+        """Adds the tokens of the pieces numbered next to those of the pieces before."""
         whole, short = {}, {}
         for piece, raw in pieces.items():
             if raw in self.ids:
@@ -136,31 +132,33 @@ class Vocabulary:
         starts = pa.ListArray.from_arrays(ends, self.bytes[np.frombuffer(b"".join(short.values()), np.uint8)])
         self.put("pieces", {"piece": pa.array(short, pa.int64()), "tokens": starts})
         self.put("others", {"piece": pa.array(whole, pa.int64()), "tokens": pa.array(whole.values(), pa.list_(pa.int64()))})
-        self.db.execute(f"INSERT INTO encoded SELECT * FROM others UNION ALL ({CONTRACTED})")
+        merged = self.db.sql(f"SELECT tokens FROM (SELECT * FROM others UNION ALL ({CONTRACTED})) ORDER BY piece").to_arrow_table()
+        tokens = merged.column("tokens").combine_chunks()
+        self.tokens = np.append(self.tokens, np.asarray(tokens.flatten()).astype(np.int32))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.asarray(tokens.value_lengths()), dtype=np.int64))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The token ids of each text; none for a null or empty one."""
         found = [regex.findall(PATTERN, text or "") for text in texts]
         lengths = [len(x) for x in found]
-        out = [np.zeros(0, np.int32)] * len(texts)
-        if not any(lengths):
-            return out
         if len(self.known) > HELD_PIECES:
             self.forget()
         pieces = pa.array(chain.from_iterable(found), pa.large_string(), size=sum(lengths)).dictionary_encode()
         distinct, before = pieces.dictionary.to_pylist(), len(self.known)
         numbers = np.fromiter((self.known.setdefault(x, len(self.known)) for x in distinct), np.int64)
-        self.merge({int(n): x.encode() for n, x in zip(numbers, distinct, strict=True) if n >= before})
-        self.put("places", {"document": np.repeat(np.arange(len(texts)), lengths), "place": np.arange(len(pieces)), "piece": numbers[pieces.indices]})
-        rows = self.db.sql(IN_ORDER).to_arrow_table()
-        for document, ids in zip(rows.column("document").to_pylist(), rows.column("ids"), strict=True):
-            out[document] = np.asarray(ids.values).astype(np.int32)
-        return out
+        new = {int(n): x.encode() for n, x in zip(numbers, distinct, strict=True) if n >= before}
+        if new:
+            self.merge(new)
+        places = numbers[np.asarray(pieces.indices)]
+        starts, counts = self.ends[places], self.ends[places + 1] - self.ends[places]
+        after = np.cumsum(np.append(0, counts))
+        ids = self.tokens[np.repeat(starts - after[:-1], counts) + np.arange(after[-1])]
+        return np.split(ids, after[np.cumsum(lengths, dtype=np.int64)])[: len(texts)]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         """The bytes that the token ids of each document stand for."""
         joined = np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int64)
-        unknown = np.setdiff1d(joined, np.fromiter(self.ids.values(), np.int64))
+        unknown = joined[~np.isin(joined, np.fromiter(self.ids.values(), np.int64))]
         if len(unknown):
             raise ValueError(f"not in the vocabulary: token {unknown[0]}")
         self.put("tokens", {"document": np.repeat(np.arange(len(ids)), [len(x) for x in ids]), "place": np.arange(len(joined)), "id": joined})
@@ -170,6 +168,12 @@ class Vocabulary:
         return out
 
 
+@lru_cache(maxsize=1)
+def vocabulary_of(ranks: bytes) -> Vocabulary:
+    """The vocabulary of this process, which the tasks that it runs one after the other share."""
+    return Vocabulary(ranks)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about ``most`` characters or tokens each."""
     for batch in batches:
@@ -212,13 +216,13 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids")
     Null and empty texts have no tokens. Other columns pass through; a column named as the new one is an error.
     """
     ranks = read_ranks(ranks_path)
-    return df.mapInArrow(lambda x: _encoded(x, Vocabulary(ranks), text, ids), _schema(df, ids, "array<int>"))
+    return df.mapInArrow(lambda x: _encoded(x, vocabulary_of(ranks), text, ids), _schema(df, ids, "array<int>"))
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Adds column ``decoded``: the bytes that the token ids stand for; none for null. An unknown id is an error."""
     ranks = read_ranks(ranks_path)
-    return df.mapInArrow(lambda x: _decoded(x, Vocabulary(ranks), ids, decoded), _schema(df, decoded, "binary"))
+    return df.mapInArrow(lambda x: _decoded(x, vocabulary_of(ranks), ids, decoded), _schema(df, decoded, "binary"))
 
 
 def encode_and_decode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -226,7 +230,7 @@ def encode_and_decode(df: DataFrame, ranks_path: str, text: str = "text", ids: s
     ranks = read_ranks(ranks_path)
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(ranks)
+        vocabulary = vocabulary_of(ranks)
         return _decoded(_encoded(batches, vocabulary, text, ids), vocabulary, ids, decoded)
 
     return df.mapInArrow(both, f"{_schema(df, ids, 'array<int>')}, {_schema(df, decoded, 'binary').rpartition(', ')[2]}")
