@@ -47,8 +47,8 @@ def nearest_sniffer_margin(
 
     ``margin`` is the winner's score minus the second best (NULL when one
     sniffer heard the beacon), so small margins flag decisions that a single
-    reading could flip. Ranking keeps two rows per (beacon, window), and
-    Spark limits each group to two rows before the shuffle.
+    reading could flip. What is ranked is one score per sniffer, so a group
+    has at most as many rows as there are sniffers.
     """
     kept = filter_devices(readings, beacon_prefix, sniffer_prefix)
     scores = sniffer_scores(kept, method, size)

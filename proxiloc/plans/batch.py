@@ -278,12 +278,6 @@ def expire_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.expire_current(_store(spark, data_dir))
 
 
-def publish_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after writing the history's newest locations with expiry, not persisted."""
-    return store.publish_current(_history(spark, data_dir), _store(spark, data_dir))
-
-
-
 # Places and movement --------------------------------------------------------
 
 

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from proxiloc.constants import CURRENT_TTL_MS
 from proxiloc.operators import decode, scoring, store
-from proxiloc.sinks.external import ParquetSnapshotClient, publish_external
 from proxiloc.sinks.history import append_history as write_history
 from proxiloc.sinks.history import read_history
-from proxiloc.sinks.store import apply_to_store, initialise_store, claim_version, read_store, snapshot_path
+from proxiloc.sinks.store import apply_to_store, initialise_store, claim_version, read_store
 from proxiloc.sinks.workspace import new_workspace
 from proxiloc.sources.tables import read_table
 
@@ -177,29 +176,3 @@ def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     initialise_store(spark, store_path, read_table(spark, data_dir, "current_locations"))
     publish(spark, read_table(spark, data_dir, "location_history"), store_path, 1, store.upsert_changes)
     return read_store(spark, store_path).select("key", "value")
-
-
-def publish_current_external(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's newest locations written through a key-value client, one action per beacon.
-
-    The client here serves a snapshot of ``current_locations`` and writes its
-    changes as files beside it; expiries follow the wall clock, as a live
-    service's would.
-    """
-    work = new_workspace(spark, "publish_current_external")
-    store_path = f"{work}/store"
-    initialise_store(spark, store_path, read_table(spark, data_dir, "current_locations"))
-    snapshot = _local(snapshot_path(store_path, 0))
-    changes = _local(f"{work}/changes")
-    actions = publish_external(
-        read_table(spark, data_dir, "location_history"),
-        lambda: ParquetSnapshotClient(snapshot, changes),
-        clock_ms=None,
-    )
-    out = f"{work}/actions"
-    actions.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
-def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path

@@ -11,16 +11,11 @@ location; leave unreadable values alone.
 from __future__ import annotations
 
 import json
-import os
 import time
-import uuid
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pandas as pd
-import pyarrow as pa
-import pyarrow.dataset as ds
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,38 +128,3 @@ def publish_external(
             client.close()
 
     return newest.mapInPandas(apply, ACTIONS_SCHEMA)
-
-
-class ParquetSnapshotClient:
-    """A key-value client over a store snapshot folder, writing changes as new files.
-
-    ``get_many`` reads only the requested keys from the snapshot (a filtered
-    Arrow dataset scan); ``set_many`` appends one Parquet file of changes to
-    ``changes_dir``. It stands in for a networked service in tests and
-    replays.
-    """
-
-    def __init__(self, snapshot_dir: str, changes_dir: str):
-        self.snapshot_dir = snapshot_dir
-        self.changes_dir = changes_dir
-
-    def get_many(self, keys: list[str]) -> dict[str, str | None]:
-        if not keys:
-            return {}
-        table = ds.dataset(self.snapshot_dir, format="parquet").to_table(
-            columns=["key", "value"], filter=ds.field("key").isin(keys)
-        )
-        return dict(zip(table.column("key").to_pylist(), table.column("value").to_pylist()))
-
-    def set_many(self, items: list[tuple[str, str, int | None]]) -> None:
-        if not items:
-            return
-        os.makedirs(self.changes_dir, exist_ok=True)
-        keys, values, expiries = zip(*items)
-        table = pa.table(
-            {"key": list(keys), "value": list(values), "expire_at": pa.array(expiries, pa.int64())}
-        )
-        pq.write_table(table, f"{self.changes_dir}/changes-{uuid.uuid4().hex}.parquet")
-
-    def close(self) -> None:
-        return None
