@@ -24,7 +24,7 @@ LEAST_GROUP = 100
 SKETCH_SIZE = 1000
 #: The measures, whether low values fail too, and the least distance between quartiles that is assumed.
 MEASURES = {
-    "word_length": (True, 1.5),
+    "word_length": (True, 0.3),
     "symbols_per_word": (False, 0.1),
     "duplicate_lines": (False, 0.1),
     "repeated_words": (False, 0.1),

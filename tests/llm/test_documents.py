@@ -124,6 +124,17 @@ def test_quality_rules_adapt_to_their_group(spark):
     assert [doc for doc, r in found.items() if not r["kept"]] == [5000]
 
 
+def test_quality_rules_reject_texts_of_single_letters(spark):
+    # Made-up texts: prose of words of usual lengths, and varied letters that stand alone.
+    draw = np.random.default_rng(8)
+    prose = [" ".join("abcdefghijkl"[:n] + str(draw.integers(10)) for n in draw.integers(1, 8, 300)) for _ in range(150)]
+    letters = " ".join(chr(x) for x in draw.integers(0x61, 0x250, 200))
+    rows = [(i, x, "en", "a") for i, x in enumerate([*prose, letters])]
+    found = by_id(apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert not found[150]["base_failed"]
+    assert [doc for doc, r in found.items() if not r["kept"]] == [150]
+
+
 def test_mix_targets_and_copies(spark, documents):
     found = sampled_copies(documents).collect()
     assert found == sampled_copies(documents.repartition(2)).orderBy("doc_id").collect() or sorted(found) == sorted(sampled_copies(documents.repartition(2)).collect())
