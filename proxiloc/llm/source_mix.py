@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from proxiloc.llm.tables import saved
+from proxiloc.llm.tables import numbered, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -54,8 +54,13 @@ def sampled_copies(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), s
     without words have target 0 and take nothing. Reruns agree. Rows that repeat a doc_id count each; an
     empty table gives an empty result.
     """
+    return _sampled(documents, ["doc_id"], weights, share, most, seed)
+
+
+def _sampled(documents: DataFrame, names: list[str], weights: Sequence[float], share: float, most: float, seed: int) -> DataFrame:
+    """``sampled_copies`` with the columns ``names``, doc_id first, which order documents of one size."""
     spark = documents.sparkSession
-    sizes = saved(spark, documents.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+    sizes = saved(spark, documents.select(*names, "source", word_count("text").alias("size")), "sizes")
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of")
 
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
@@ -64,7 +69,7 @@ def sampled_copies(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), s
     counts = rows.groupBy(*keys).agg(F.count("*").alias("n"))
     ahead = W.partitionBy("source").orderBy(F.desc("size"), "part").rowsBetween(W.unboundedPreceding, -1)
     starts = counts.select(*(F.col(x).alias(f"of_{x}") for x in keys), F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("start"))
-    place = F.row_number().over(W.partitionBy(*keys).orderBy("doc_id"))
+    place = F.row_number().over(W.partitionBy(*keys).orderBy(*names))
     numbered = rows.withColumn("inside", place)
     same = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("size") == F.col("of_size")) & (F.col("part") == F.col("of_part"))
     numbered = numbered.join(starts, same).withColumn("place", F.col("start") + F.col("inside"))
@@ -73,12 +78,13 @@ def sampled_copies(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), s
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     copies = F.floor(F.col("place") * expected + offset) - F.floor((F.col("place") - 1) * expected + offset)
     mixed = numbered.join(targets, F.col("source").eqNullSafe(F.col("of")))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", F.least(copies, F.ceil(F.lit(float(most)))).alias("copies"))
+    return mixed.select(*names, "source", "size", "source_size", "target", F.least(copies, F.ceil(F.lit(float(most)))).alias("copies"))
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
-    """The rows of the mix: each row of ``documents``, whose doc_id must be unique, as often as it is taken."""
-    copies = sampled_copies(documents, weights, share, most, seed).where("copies > 0")
-    taken = copies.select(F.col("doc_id").alias("taken_id"), F.sequence(F.lit(1).cast("long"), "copies").alias("taken"))
-    joined = documents.alias("d").join(taken.alias("t"), F.col("d.doc_id") == F.col("t.taken_id"))
-    return joined.select("d.*", F.explode("t.taken").alias("copy")).select(*(F.col(f"`{x}`") for x in documents.columns))
+    """The rows of the mix: each row of ``documents`` as often as it is taken. A doc_id may be null or repeated."""
+    rows = numbered(documents.sparkSession, documents)
+    named = rows.select("id", "row.doc_id", "row.source", "row.text", F.xxhash64("row.text").alias("digest"))
+    copies = _sampled(named, ["doc_id", "digest", "id"], weights, share, most, seed).where("copies > 0")
+    taken = copies.select("id", F.sequence(F.lit(1).cast("long"), "copies").alias("taken"))
+    return rows.join(taken, "id").select("row", F.explode("taken")).select("row.*")

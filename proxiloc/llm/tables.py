@@ -18,6 +18,11 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` as saved rows (id, row). Each row has an id of its own, also where rows are equal."""
+    return saved(spark, df.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")), "rows")
+
+
 def connected_groups(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """The connected groups of the graph with ``edges`` (a, b), as rows (node, group).
 

@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from proxiloc.llm import byte_pairs, near_vectors, quality_model, queries, similar_sets
 from proxiloc.llm.hash_shards import assign_shards
 from proxiloc.llm.page_text import render_pages, visible_text
@@ -163,6 +164,18 @@ def test_mix_targets_and_copies(spark, documents):
     assert mix_sources(documents).columns == documents.columns
 
 
+def test_null_and_repeated_ids_in_copies_and_mix(spark):
+    # Made-up rows: unique texts without a doc_id, exact copies under one doc_id, and different texts under another.
+    text = lambda n: " ".join(f"t{n}w{k}" for k in range(40))
+    rows = [(None, text(0)), (None, text(1)), (7, text(2)), (7, text(2)), (7, text(2)), (8, text(3)), (8, text(4)), (None, text(5)), (9, text(5))]
+    docs = spark.createDataFrame([(i, x, "a") for i, x in rows], "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    expected = [(None, text(0)), (None, text(1)), (7, text(2)), (8, text(3)), (8, text(4)), (9, text(5))]
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(expected)
+    twice = mix_sources(docs, weights=[1], share=2.0)
+    assert Counter((r["doc_id"], r["text"]) for r in twice.collect()) == Counter(rows * 2)
+
+
 def test_shards_are_the_largest_that_fit(documents):
     found = assign_shards(documents, 3000).collect()
     assert len(found) == documents.count()
