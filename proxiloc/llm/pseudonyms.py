@@ -29,11 +29,19 @@ PATTERN = re.compile(
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d))
   | (?P<date>(?<![\w./-])(?:\d{4}-\d\d-\d\d(?!\d|-\d)|\d{1,2}(?P<mark>[./])\d{1,2}(?P=mark)\d{4}(?!\w|[./]\d)))
   | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
-  | (?P<phone>(?<![\w+])(?:(?:\+1[ .-]?)?\(\d{3}\)[ ]?\d{3}[ .-]?\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}|\+(?!1)\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4})(?!\w|[.-]\d))
+  | (?P<phone>(?<![\w+])(?:(?:\+1[ .-]?)?\(\d{3}\)[ ]?\d{3}[ .-]?\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}|\+(?!1)\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}
+      | (?<!\d[.-])(?:1[ .-])?[2-9]\d\d[ .-]\d{3}[ .-]\d{4}
+      | (?<!\d[ .-])0[1-9](?:[ .-]\d\d){4}(?![ .-]\d\d(?!\d))
+      | (?<!\d[.-])(?:0[1-9]\d{0,3}(?:[ .-]|[ ]?/[ ]?)|\(0[1-9]\d{0,3}\)[ ]?)(?:\d{5,8}|\d{3,4}[ .-]\d{3,4}|\d{3}(?:[ .-]\d\d){2})
+    )(?!\w|[.-]\d))
   | (?P<card>(?<!\w)(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w))
     """,
     re.VERBOSE | re.IGNORECASE,
 )
+#: Ten digits of a North American number with an area code and exchange that can be in use.
+AMERICAN = re.compile(r"[2-9](?!11)[0-8]\d[2-9]\d{6}")
+#: What follows the leading 0 of a national number.
+AFTER_ZERO = re.compile(r"[1-9]")
 KINDS = ("secret", "email", "iban", "ip", "date", "ssn", "phone", "card")
 #: Every pattern needs one of these characters or words, so a text without any is passed on as it is.
 HINT = re.compile(r"[0-9@]|token|secret|passw|key", re.IGNORECASE)
@@ -90,6 +98,13 @@ class Pseudonyms:
     def number(self, digits: str, kind: str) -> str:
         return str(self.permuted(int(digits), 10 ** len(digits), kind)).zfill(len(digits)) if digits else ""
 
+    def alike(self, digits: str, kind: str, form: re.Pattern) -> str:
+        """Permutes the numbers that match ``form`` among themselves, and the others among themselves."""
+        new = self.number(digits, kind)
+        while bool(form.match(new)) != bool(form.match(digits)):
+            new = self.number(new, kind)
+        return new
+
     def letters(self, text: str, kind: str) -> str:
         """Permutes ASCII digits, small and capital letters each among themselves; others become letters."""
         classes = [next((c for c in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if x in c), "" if x in ".+-_/=" else string.ascii_lowercase) for x in text]
@@ -138,6 +153,12 @@ class Pseudonyms:
         if kind == "phone":
             if not 7 <= len(digits) <= 15:
                 return None
+            if text[0] != "+" and digits[0] == "0":
+                return _refilled(text, "0" + self.alike(digits[1:], "phone 0", AFTER_ZERO)) if 9 <= len(digits) <= 12 else None
+            if text[0] != "+" or text[1] == "1":
+                # Only a plain number needs a valid area code to be told from other numbers.
+                valid = text[0] in "+(" or AMERICAN.match(digits[-10:])
+                return _refilled(text, digits[:-10] + self.alike(digits[-10:], "phone 1", AMERICAN)) if valid else None
             country = re.match(r"\+(\d{1,3})[ .(-]", text)
             start = country[1] if country else ""
             return _refilled(text, start + self.number(digits[len(start) :], f"phone {start}"))

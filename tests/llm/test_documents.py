@@ -230,6 +230,26 @@ def test_pseudonyms_keep_format_links_and_invalid_numbers(spark):
     assert {r["doc_id"]: (r["text"], r["kind"]) for r in pseudonymize(rows, b"k").collect()} == {1: (None, "x"), 2: ("", "y"), 3: (new, None)}
 
 
+@pytest.mark.parametrize(
+    "phone",
+    # Made-up numbers in common notations.
+    ["415-555-0134", "415.555.0134", "415 555-0134", "1-800-555-0134", "030 12345678", "030/12345678", "(030) 12345678", "0171-1234567", "020 7946 0018", "044 668 18 00", "06 12 34 56 78", "06.12.34.56.78"],
+)
+def test_national_phone_numbers_get_pseudonyms(phone):
+    new, found = Pseudonyms(b"k").rewrite(f"Call {phone}, or 12 times.")
+    assert found == [{"kind": "phone", "start": 5, "length": len(phone)}]
+    assert phone not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {phone}, or 12 times.")
+    assert Pseudonyms(b"k").rewrite(new)[1] == found
+
+
+def test_phone_numbers_stay_linked_and_other_numbers_stay():
+    # Made-up numbers: one in four notations, then numbers that are no phone numbers.
+    new = Pseudonyms(b"k").rewrite("415-555-0134|(415) 555-0134|+1 415 555 0134|1.415.555.0134")[0]
+    assert len({re.sub(r"\D", "", x)[-10:] for x in new.split("|")}) == 1
+    kept = "115-555-0134 911-555-0134 415-155-0134 415-555-01345 01 02 03 04 05 06 07 0.12345678 05-06-2023 030 12345 2-415-555-0134 09:30 10-11"
+    assert Pseudonyms(b"k").rewrite(kept) == (kept, [])
+
+
 def test_pages_show_visible_text_only(spark):
     html = """<head><title>t</title><style>p{}</style></head><p>One <b>two</b>
     three<br>four<p hidden>no<div style="display: none">no</div><ul><li>a<li>b<ol><li>c</ol></ul>
