@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 DEPTH = 200
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object audio video canvas svg datalist title".split())
+UNSEEN = frozenset("head script style template noscript iframe object audio video canvas datalist title".split())
+#: Elements of a drawing whose text isn't shown, besides the ones above.
+UNDRAWN = frozenset("desc defs metadata symbol clippath mask marker pattern".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure fieldset hr".split())
 BLOCKS = PARAGRAPHS | frozenset(
     "address article aside body caption center dd details dialog div dt figcaption footer form header html legend li main nav option section summary".split()
@@ -102,15 +104,18 @@ class TreeBuilder:
         if tag[1]:
             self.end(name)
             return at + 1
-        self.start(name, attributes)
-        if name in RAW:
+        # Only drawings have elements that end with their own start tag.
+        outer = next((x.name for x in reversed(self.open) if x.name in ("svg", "foreignobject")), "") if html[at - 1] == "/" else ""
+        closed = html[at - 1] == "/" and "svg" in (name, outer)
+        self.start(name, attributes, closed)
+        if name in RAW and not closed:
             stop = RAW[name].search(html, at)
             stop = stop.start() if stop else len(html)
             self.add_text(unescape(html[at + 1 : stop]))
             return stop
         return at + 1
 
-    def start(self, tag: str, attributes: dict[str, str]) -> None:
+    def start(self, tag: str, attributes: dict[str, str], closed: bool = False) -> None:
         if tag == "html":
             return
         ended, bounds = ENDS.get(tag, (frozenset(), frozenset()))
@@ -122,7 +127,7 @@ class TreeBuilder:
                 break
         element = Element(tag, attributes)
         self.open[-1].inside.append(element)
-        if tag not in VOID and len(self.open) < DEPTH:
+        if tag not in VOID and not closed and len(self.open) < DEPTH:
             self.open.append(element)
 
     def end(self, tag: str) -> None:
@@ -169,6 +174,25 @@ class Page:
         return "".join(self.parts)
 
 
+def _shown(part: Element | str) -> bool:
+    """Whether a part of a drawing is shown."""
+    if isinstance(part, str):
+        return True
+    look = part.attributes
+    return not (part.hidden or part.name in UNDRAWN or look.get("display") == "none" or look.get("visibility") in ("hidden", "collapse"))
+
+
+def _labels(drawing: Element) -> Iterator[Element]:
+    """The elements of a drawing that show text; text elsewhere in it isn't shown."""
+    for part in filter(_shown, drawing.inside):
+        if isinstance(part, str):
+            continue
+        if part.name in ("text", "foreignobject"):
+            yield Element(part.name, part.attributes, list(filter(_shown, part.inside)))
+        else:
+            yield from _labels(part)
+
+
 def _render(element: Element, page: Page, indent: str = "", kept: bool = False) -> None:
     """Writes what is visible inside ``element``. ``kept``: white space stays as written."""
     number = int(start) if (start := element.attributes.get("start", "")).lstrip("-").isdecimal() else 1
@@ -179,6 +203,11 @@ def _render(element: Element, page: Page, indent: str = "", kept: bool = False)
             continue
         elif part.name == "br":
             page.gap, page.space = page.gap + 1, False
+        elif part.name == "svg":
+            for label in _labels(part):
+                page.space = True
+                _render(label, page, indent)
+                page.space = True
         elif part.name == "table":
             page.break_line(2)
             page.write(_table(part))

@@ -261,6 +261,12 @@ def test_pages_show_visible_text_only(spark):
     assert {r["page_id"]: r["text"] for r in render_pages(rows).collect()} == {1: "", 2: "", 3: "a"}
 
 
+def test_pages_show_the_text_of_drawings():
+    drawing = """<svg><title>no</title><defs><text>no</text></defs><style/><desc/>no""" + "<path d='M0 0'/>" * 300 + """
+    <g><text x="1">Jan<desc>no</desc></text><text>Feb <tspan>2020</tspan></text><text display="none">no</text></g></svg>"""
+    assert visible_text(f"<p>Sales{drawing} up<p>a<svg> <path/> </svg>b") == "Sales Jan Feb 2020 up\n\nab"
+
+
 def test_nearest_vectors_find_most_and_order_ties(spark):
     draw = np.random.default_rng(5)
     vectors = [[float(x) for x in v] for v in draw.normal(size=(3000, 16))]
