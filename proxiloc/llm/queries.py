@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxiloc.llm.byte_pairs import encode_and_decode
+from proxiloc.llm.common_lines import without_common_lines
 from proxiloc.llm.hash_shards import assign_shards
+from proxiloc.llm.lexical_search import search_documents
 from proxiloc.llm.near_vectors import nearest_vectors
 from proxiloc.llm.page_text import render_pages
 from proxiloc.llm.pseudonyms import pseudonymize
@@ -94,3 +96,14 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = encode_and_decode(table(spark, data_dir, "documents").select("doc_id", "text"), ranks_path())
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because ten or more documents hold them, and a digest of the rest."""
+    kept = without_common_lines(spark, table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
