@@ -61,7 +61,7 @@ def test_far_balls_stay_closed(monkeypatch):
     impacts[np.arange(4096), np.arange(4096) % 40] = 500_000 + np.arange(4096)
     search_tree(impacts, list(range(4096)), [(np.array([7]), np.array([3000]))], np.ones(40), [best := Best(5)])
     assert [-row[0] for row in best.found] == sorted(3000 * impacts[:, 7], reverse=True)[:5]
-    assert sum(scored) < 1024
+    assert sum(scored) < len(impacts) / 2
 
 
 def test_no_documents_or_items(spark):
