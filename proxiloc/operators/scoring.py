@@ -94,14 +94,15 @@ def sniffer_scores(readings: DataFrame, method: str = "mean", size: str = WINDOW
     )
 
 
-def strongest_sniffer(scores: DataFrame) -> DataFrame:
+def strongest_sniffer(scores: DataFrame, *keys: str) -> DataFrame:
     """Top sniffer per beacon and window: highest score, ties to the smallest address.
 
-    ``min`` over ``(-score, sniffer_addr)`` gives that order in one aggregate.
+    ``min`` over ``(-score, sniffer_addr)`` gives that order in one aggregate. ``keys`` names columns to group
+    by as well, which a stream needs for the one that carries its watermark.
     """
     best = F.min(F.struct((-F.col("score")).alias("neg_score"), F.col("sniffer_addr")))
     return (
-        scores.groupBy("adv_addr", "window_start")
+        scores.groupBy(*keys, "adv_addr", "window_start")
         .agg(best.alias("best"))
         .select(
             "adv_addr",

@@ -93,16 +93,6 @@ def current_store_problems(store: DataFrame) -> DataFrame:
     )
 
 
-def blocking_problems(incoming: DataFrame, store: DataFrame) -> DataFrame:
-    """Unreadable stored values of the keys that ``incoming`` locations would update.
-
-    Only those stored rows are decoded, so a micro-batch reports the keys it
-    found blocked without reading the whole store.
-    """
-    keys = incoming.select(F.col("adv_addr").alias("key"))
-    return current_store_problems(store.join(keys, "key", "left_semi"))
-
-
 def store_value_conflicts(store: DataFrame) -> DataFrame:
     """Readable stored locations whose value names another beacon than their key."""
     return (
@@ -216,8 +206,7 @@ def publish_changes(
 ) -> DataFrame:
     """Only the store rows that :func:`publish_current` inserts or replaces.
 
-    Keys without incoming rows are not read at all, which is what a
-    micro-batch writes to the store's change log.
+    Keys without incoming rows are not read at all, so this is what a job sends to an outside service.
     """
     wins, new_expiry = _publish_wins(ttl_ms)
     return (
@@ -227,12 +216,26 @@ def publish_changes(
     )
 
 
-def upsert_changes(incoming: DataFrame, store: DataFrame) -> DataFrame:
-    """Only the store rows that :func:`upsert_latest` inserts or replaces (no expiry)."""
-    m = _matched(incoming, store, "left")
-    wins = F.col("_st_key").isNull() | _older(F.col("st_datetime"), F.col("in_datetime"))
-    return m.where(wins).select(
-        "key", _new_value().alias("value"), F.lit(None).cast("long").alias("expire_at")
+def publish_actions(
+    incoming: DataFrame, store: DataFrame, ttl_ms: int | None = CURRENT_TTL_MS
+) -> DataFrame:
+    """What :func:`publish_current` does to each incoming key: ``key, action, value, expire_at``.
+
+    ``action`` is ``inserted``, ``replaced``, ``blocked`` (an unreadable value stays) or ``kept`` (a location as
+    new stays); value and expiry are those stored afterwards.
+    """
+    wins, new_expiry = _publish_wins(ttl_ms)
+    action = (
+        F.when(F.col("_st_key").isNull(), F.lit("inserted"))
+        .when(wins, F.lit("replaced"))
+        .when(~F.col("st_readable"), F.lit("blocked"))
+        .otherwise(F.lit("kept"))
+    )
+    return _matched(incoming, store, "left").select(
+        "key",
+        action.alias("action"),
+        F.when(wins, _new_value()).otherwise(F.col("st_value")).alias("value"),
+        F.when(wins, new_expiry).otherwise(F.col("st_expire_at")).alias("expire_at"),
     )
 
 

@@ -1,9 +1,8 @@
-"""Batch jobs that write the history table and the current-location store.
+"""Batch jobs that write the history table and publish current locations.
 
-The path-level functions (``fan_out``, ``backfill``, ``publish``) are what a
-pipeline calls. The ``(spark, data_dir)`` functions run them over a folder of
-tables in a fresh workspace under the session's shared checkpoint folder, and
-return what the sinks hold afterwards.
+``fan_out`` and ``backfill`` are what a pipeline calls. The ``(spark, data_dir)`` functions run the jobs over a
+folder of tables in a fresh workspace under the session's shared checkpoint folder, and return what the sinks
+hold afterwards.
 """
 
 from __future__ import annotations
@@ -14,121 +13,63 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxiloc.constants import CURRENT_TTL_MS
 from proxiloc.operators import decode, scoring, store
+from proxiloc.sinks.current import CurrentLocations, CurrentTable
 from proxiloc.sinks.history import append_history as write_history
 from proxiloc.sinks.history import read_history
-from proxiloc.sinks.store import apply_to_store, initialise_store, claim_version, read_store
-from proxiloc.sinks.workspace import new_workspace
+from proxiloc.sinks.workspace import new_workspace, written
 from proxiloc.sources.tables import read_table
 
 
-def fan_out(
-    spark: SparkSession,
-    locations: DataFrame,
-    history_path: str,
-    store_path: str,
-    batch_id: str | int,
-    store_version: int,
-    ttl_ms: int | None = CURRENT_TTL_MS,
-) -> None:
+def fan_out(locations: DataFrame, history_path: str, current: CurrentLocations, batch_id: str) -> None:
     """Feed both sinks from one computed set of locations.
 
-    The locations are computed once (persisted), appended to the history as
-    batch ``batch_id`` and merged into store version ``store_version`` under
-    the rules of :func:`proxiloc.operators.store.publish_current`, writing
-    only the keys that change. Both
-    writes are idempotent, so replaying the same batch changes neither sink.
+    They are appended to the history and offered to ``current`` as batch ``batch_id``. Replaying the same batch
+    changes neither sink.
     """
     locations = locations.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_history(locations, history_path, batch_id)
-        apply_to_store(
-            spark,
-            store_path,
-            store_version,
-            lambda previous: store.publish_changes(locations, previous, ttl_ms),
-            problems_path=f"{store_path.rstrip('/')}/_problems",
-            problems=lambda previous: store.blocking_problems(locations, previous),
-        )
+        current.offer(locations, batch_id)
     finally:
         locations.unpersist()
 
 
 def backfill(
-    spark: SparkSession,
     messages: DataFrame,
     history_path: str,
-    store_path: str,
+    current: CurrentLocations,
     rejects_path: str,
     batch_id: str,
     method: str = "mean",
 ) -> None:
     """Batch rerun of the main job over archived raw messages.
 
-    Every accepted reading of a known device counts; nothing is late. The
-    nearest sniffer per beacon and 10-second window goes to the history (a
-    rerun with the same ``batch_id`` replaces its rows, so each archive needs its own) and into the store;
-    rejected payloads are written with their reason to ``rejects_path``.
+    Every accepted reading of a known device counts; nothing is late. The nearest sniffer per beacon and
+    10-second window goes to the history and to ``current``. A rerun with the same ``batch_id`` replaces its
+    rows, so each archive needs its own. Rejected payloads are written with their reason to ``rejects_path``.
     """
     scoring.check_method(method)
-    # Decoded once and kept for both outputs; raw bytes are kept only for the
-    # rejected rows, so the cache stays a fraction of the input's size.
-    classified = decode.classify_payloads(messages)
-    classified = classified.withColumn(
-        "payload", F.when(F.col("reason").isNotNull(), F.col("payload"))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (
-            decode.rejected(classified)
-            .withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(rejects_path)
-        )
-        locations = scoring.nearest_sniffer(decode.accepted(classified), method=method)
-        fan_out(spark, locations, history_path, store_path, batch_id, claim_version(spark, store_path, batch_id))
-    finally:
-        classified.unpersist()
-
-
-def publish(
-    spark: SparkSession,
-    incoming: DataFrame,
-    store_path: str,
-    store_version: int,
-    merge: Callable[[DataFrame, DataFrame], DataFrame] = store.publish_changes,
-) -> None:
-    """Merge ``incoming`` locations into the store as version ``store_version``.
-
-    ``merge(incoming, previous)`` returns the rows to insert or replace.
-    """
-    apply_to_store(
-        spark,
-        store_path,
-        store_version,
-        lambda previous: merge(incoming, previous),
-        problems_path=f"{store_path.rstrip('/')}/_problems",
-    )
+    spark = messages.sparkSession
+    # Decoded once, for both outputs; raw bytes are kept for rejected rows only.
+    classified = decode.classify_payloads(messages).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    classified = written(spark, classified, new_workspace(spark, "decoded_messages"))
+    rejects = decode.rejected(classified).withColumn("batch", F.lit(batch_id))
+    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(rejects_path)
+    fan_out(scoring.nearest_sniffer(decode.accepted(classified), method=method), history_path, current, batch_id)
 
 
 # Jobs over a folder of tables ------------------------------------------------
 
 
-def _seeded(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
-    """A fresh workspace whose history and store start as the folder's tables."""
-    work = new_workspace(spark, name)
-    history_path, store_path = f"{work}/history", f"{work}/store"
-    write_history(read_table(spark, data_dir, "location_history"), history_path, "initial")
-    initialise_store(spark, store_path, read_table(spark, data_dir, "current_locations"))
-    return work, history_path, store_path
+def current_table(spark: SparkSession, data_dir: str, work: str) -> CurrentTable:
+    """A table of current locations in folder ``work`` that starts as ``current_locations``."""
+    return CurrentTable(spark, f"{work}/current").start(read_table(spark, data_dir, "current_locations"))
 
 
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """History starting as ``location_history`` after appending the nearest-sniffer rows once."""
-    work = new_workspace(spark, "append_history")
-    history_path = f"{work}/history"
+    history_path = f"{new_workspace(spark, 'append_history')}/history"
     write_history(read_table(spark, data_dir, "location_history"), history_path, "initial")
     locations = scoring.nearest_sniffer(read_table(spark, data_dir, "sniffer_readings"))
     write_history(locations, history_path, "nearest_sniffer")
@@ -137,9 +78,11 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fan_out_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest-sniffer rows fed once into both sinks; returns the appended rows."""
-    _, history_path, store_path = _seeded(spark, data_dir, "fan_out_sinks")
+    work = new_workspace(spark, "fan_out_sinks")
+    history_path = f"{work}/history"
+    write_history(read_table(spark, data_dir, "location_history"), history_path, "initial")
     locations = scoring.nearest_sniffer(read_table(spark, data_dir, "sniffer_readings"))
-    fan_out(spark, locations, history_path, store_path, "nearest_sniffer", 1)
+    fan_out(locations, history_path, current_table(spark, data_dir, work), "nearest_sniffer")
     appended = read_history(spark, history_path, with_batch=True)
     return appended.where(F.col("batch") == "nearest_sniffer").select("adv_addr", "sniffer_addr", "datetime")
 
@@ -147,32 +90,33 @@ def fan_out_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 def beacon_location_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill over ``beacon_messages``; returns the history rows it wrote."""
     work = new_workspace(spark, "beacon_location_backfill")
-    history_path, store_path = f"{work}/history", f"{work}/store"
-    initialise_store(spark, store_path, read_table(spark, data_dir, "current_locations"))
-    backfill(
-        spark,
-        read_table(spark, data_dir, "beacon_messages"),
-        history_path,
-        store_path,
-        f"{work}/rejects",
-        batch_id="backfill",
-    )
-    return read_history(spark, history_path)
+    messages = read_table(spark, data_dir, "beacon_messages")
+    backfill(messages, f"{work}/history", current_table(spark, data_dir, work), f"{work}/rejects", "backfill")
+    return read_history(spark, f"{work}/history")
+
+
+def _merged(spark: SparkSession, data_dir: str, name: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The history merged into the current locations, written as a keyed table next to its unreadable values."""
+    work = new_workspace(spark, name)
+    current = read_table(spark, data_dir, "current_locations")
+    store.current_store_problems(current).write.parquet(f"{work}/problems")
+    return written(spark, merge(read_table(spark, data_dir, "location_history"), current), f"{work}/current")
 
 
 def publish_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after publishing the history's newest locations, read back."""
-    work = new_workspace(spark, "publish_current")
-    store_path = f"{work}/store"
-    initialise_store(spark, store_path, read_table(spark, data_dir, "current_locations"))
-    publish(spark, read_table(spark, data_dir, "location_history"), store_path, 1)
-    return read_store(spark, store_path)
+    """The current locations after publishing the history's newest ones, with their expiry."""
+    return _merged(spark, data_dir, "publish_current", store.publish_current)
 
 
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after upserting the history's newest locations (expiry ignored), read back."""
-    work = new_workspace(spark, "upsert_latest")
-    store_path = f"{work}/store"
-    initialise_store(spark, store_path, read_table(spark, data_dir, "current_locations"))
-    publish(spark, read_table(spark, data_dir, "location_history"), store_path, 1, store.upsert_changes)
-    return read_store(spark, store_path).select("key", "value")
+    """The current locations after upserting the history's newest ones, expiry ignored."""
+    return _merged(spark, data_dir, "upsert_latest", store.upsert_latest)
+
+
+def publish_current_external(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What publishing the history's newest locations does to each key of an outside service.
+
+    The service holds ``current_locations``. Returns ``key, action, value, expire_at``, the last two as stored
+    afterwards.
+    """
+    return store.publish_actions(read_table(spark, data_dir, "location_history"), read_table(spark, data_dir, "current_locations"))

@@ -1,29 +1,17 @@
-"""Sinks: the append-only history table and the keyed current-location store."""
+"""Sinks: the append-only history table and the current locations, in a table or an outside service."""
 
+from proxiloc.sinks.current import CurrentLocations, CurrentTable, KeyValueClient, KeyValueService
 from proxiloc.sinks.history import append_history, read_history
-from proxiloc.sinks.store import (
-    apply_to_store,
-    committed_versions,
-    initialise_store,
-    latest_version,
-    read_store,
-    snapshot_path,
-    write_changes,
-    write_snapshot,
-)
-from proxiloc.sinks.workspace import new_workspace, shared_root
+from proxiloc.sinks.workspace import new_workspace, shared_root, written
 
 __all__ = [
+    "CurrentLocations",
+    "CurrentTable",
+    "KeyValueClient",
+    "KeyValueService",
     "append_history",
-    "apply_to_store",
-    "committed_versions",
-    "initialise_store",
-    "latest_version",
     "new_workspace",
     "read_history",
-    "read_store",
     "shared_root",
-    "snapshot_path",
-    "write_changes",
-    "write_snapshot",
+    "written",
 ]

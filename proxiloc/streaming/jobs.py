@@ -1,30 +1,26 @@
-"""Long-running streaming jobs: sources, stateful operators and exactly-once sinks.
+"""Long-running streaming jobs: stateful operators and exactly-once sinks.
 
-Each ``start_*`` function takes its source, sinks and checkpoint folder as
-arguments and returns the started queries. Restarting with the same
-checkpoint resumes where the last committed micro-batch ended; the sinks are
-idempotent per micro-batch, so a batch replayed after a failure neither
-loses nor repeats history rows or store writes.
+Each ``start_*`` function takes its source as a streaming DataFrame, its sinks and a checkpoint folder, and
+returns the started queries. Restarting with the same checkpoint resumes where the last committed micro-batch
+ended; the sinks are idempotent per micro-batch, so a batch replayed after a failure neither loses nor repeats
+history rows or published locations. ``closing`` starts a job once more after the end of its input was marked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from proxiloc.constants import CURRENT_TTL_MS, DISORDER, LATENESS_DELAY, WINDOW
+from proxiloc.constants import DISORDER, LATENESS_DELAY, WINDOW
+from proxiloc.functions.windows import utc_date
 from proxiloc.operators import decode
-from proxiloc.operators.store import blocking_problems, location_updates, publish_changes
+from proxiloc.operators.store import location_updates
+from proxiloc.sinks.current import CurrentLocations, CurrentTable
 from proxiloc.sinks.history import append_history
-from proxiloc.sinks.store import apply_to_store, claim_version
-from proxiloc.sources.tables import LOCATIONS_SCHEMA, MESSAGES_SCHEMA, READINGS_SCHEMA, read_parquet_stream
-from proxiloc.streaming.nearest import (
-    END_MARKER_COLUMN,
-    nearest_sniffer_by_event_time,
-    nearest_sniffer_by_publish_time,
-)
-from proxiloc.streaming.runner import ensure_folder, refuse_ended_input, with_end_marker
+from proxiloc.streaming.nearest import nearest_sniffer_by_event_time, nearest_sniffer_by_publish_time
+from proxiloc.streaming.runner import end_of_input
+from proxiloc.streaming.visits import beacon_visits
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -35,6 +31,11 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+def _to_table(stream: DataFrame, path: str, checkpoint: str, *partitions: str):
+    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", path)
+    return writer.partitionBy(*partitions) if partitions else writer
+
+
 def _writer(batch: DataFrame, epoch_id: int) -> str:
     """A name for one micro-batch of one streaming query, the same when it is replayed.
 
@@ -43,14 +44,8 @@ def _writer(batch: DataFrame, epoch_id: int) -> str:
     return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{epoch_id}"
 
 
-def control_folder(checkpoint: str) -> str:
-    """Folder watched for the end-of-input marker of the job checkpointed at ``checkpoint``."""
-    return f"{checkpoint.rstrip('/')}/_control"
-
-
 def start_nearest_sniffer_stream(
-    spark: SparkSession,
-    source: str,
+    readings: DataFrame,
     output_path: str,
     checkpoint: str,
     method: str = "mean",
@@ -59,33 +54,17 @@ def start_nearest_sniffer_stream(
     disorder: str = DISORDER,
     available_now: bool = False,
     interval: str | None = None,
-    max_files_per_trigger: int | None = None,
     closing: bool = False,
 ) -> StreamingQuery:
-    """Stream readings at ``source`` to nearest-sniffer rows appended to ``output_path``.
-
-    Windows close by publish time (:func:`nearest_sniffer_by_publish_time`);
-    the Parquet file sink commits each micro-batch exactly once.
-    """
-    control = control_folder(checkpoint)
-    ensure_folder(spark, control)
-    if not closing:
-        refuse_ended_input(spark, control)
-    source_stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
-    readings = with_end_marker(spark, source_stream, control, READINGS_SCHEMA)
-    located = nearest_sniffer_by_publish_time(readings, method, size, delay, disorder)
-    writer = (
-        located.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
-        .option("path", output_path)
-    )
-    return _trigger(writer, available_now, interval).start()
+    """Stream ``readings`` to nearest-sniffer rows appended to ``output_path``, windows closing by publish time."""
+    end = end_of_input(readings.sparkSession, checkpoint, closing)
+    clock = readings.select(F.col("publish_ts").alias("clock")).unionByName(end)
+    located = nearest_sniffer_by_publish_time(readings, clock, method, size, delay, disorder)
+    return _trigger(_to_table(located, output_path, f"{checkpoint.rstrip('/')}/query"), available_now, interval).start()
 
 
 def start_event_time_stream(
-    spark: SparkSession,
-    source: str,
+    readings: DataFrame,
     output_path: str,
     checkpoint: str,
     method: str = "mean",
@@ -93,165 +72,115 @@ def start_event_time_stream(
     delay: str = LATENESS_DELAY,
     available_now: bool = False,
     interval: str | None = None,
-    max_files_per_trigger: int | None = None,
     closing: bool = False,
     max_clock_lead: str | None = None,
 ) -> StreamingQuery:
-    """Stream readings to nearest-sniffer rows with an event-time watermark.
-
-    Writing the end-of-input marker into ``<checkpoint>/_control`` closes the
-    windows still open. The top-sniffer aggregation runs after the scoring
-    one and evicts a micro-batch later, so a finite replay writes the marker
-    and runs twice (see :func:`proxiloc.plans.streams.nearest_sniffer_event_watermark`).
-    """
-    control = control_folder(checkpoint)
-    ensure_folder(spark, control)
-    if not closing:
-        refuse_ended_input(spark, control)
-    source_stream = read_parquet_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
-    readings = with_end_marker(spark, source_stream, control, READINGS_SCHEMA)
-    located = nearest_sniffer_by_event_time(readings, method, size, delay, max_clock_lead=max_clock_lead)
-    writer = (
-        located.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
-        .option("path", output_path)
-    )
-    return _trigger(writer, available_now, interval).start()
-
-
-def _publish_batch(
-    spark: SparkSession,
-    incoming: DataFrame,
-    store_path: str,
-    version: int,
-    ttl_ms: int | None,
-    updates_path: str | None = None,
-) -> None:
-    """Merge one micro-batch of locations into store version ``version``.
-
-    Only the keys that change are written; with ``updates_path`` every
-    replacement also goes to the change feed under the same version.
-    """
-
-    def changes(previous: DataFrame) -> DataFrame:
-        if updates_path is not None:
-            (
-                location_updates(incoming, previous)
-                .withColumn("batch", F.lit(version))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .parquet(updates_path)
-            )
-        return publish_changes(incoming, previous, ttl_ms)
-
-    apply_to_store(
-        spark,
-        store_path,
-        version,
-        changes,
-        problems_path=f"{store_path.rstrip('/')}/_problems",
-        problems=lambda previous: blocking_problems(incoming, previous),
-    )
+    """Stream ``readings`` to nearest-sniffer rows, windows closing by the times of the readings."""
+    end = end_of_input(readings.sparkSession, checkpoint, closing)
+    located = nearest_sniffer_by_event_time(readings, end, method, size, delay, max_clock_lead=max_clock_lead)
+    return _trigger(_to_table(located, output_path, f"{checkpoint.rstrip('/')}/query"), available_now, interval).start()
 
 
 def start_beacon_location_stream(
-    spark: SparkSession,
-    source: str,
+    messages: DataFrame,
     history_path: str,
-    store_path: str,
+    current: CurrentLocations,
     rejects_path: str,
     checkpoint: str,
     method: str = "mean",
     size: str = WINDOW,
     delay: str = LATENESS_DELAY,
     disorder: str = DISORDER,
-    ttl_ms: int | None = CURRENT_TTL_MS,
     available_now: bool = False,
     interval: str | None = None,
-    max_files_per_trigger: int | None = None,
     closing: bool = False,
 ) -> list[StreamingQuery]:
-    """The main job: raw messages to history rows and current-location store writes.
+    """The main job: raw ``messages`` to history rows and published current locations.
 
-    Messages are decoded (rejects go to ``rejects_path`` with their reason,
-    never stopping the job), filtered to known devices, scored per beacon and
-    window with publish-time lateness, and every closed window is fed to both
-    sinks from one computation per micro-batch, under a name of its own in the
-    history and a version of its own in the store. ``closing`` starts the job
-    once more after the end-of-input marker was written.
+    ``messages`` is a stream of ``message_id, publish_ts, payload``. Messages are decoded (rejects go to
+    ``rejects_path`` with their reason, never stopping the job), filtered to known devices, scored per beacon and
+    window with publish-time lateness, and every closed window is computed once and fed to both sinks.
+    ``current`` is a :class:`~proxiloc.sinks.current.CurrentTable`, or a
+    :class:`~proxiloc.sinks.current.KeyValueService` with a client for an outside service.
     """
     root = checkpoint.rstrip("/")
-    control = control_folder(root)
-    ensure_folder(spark, control)
-    if not closing:
-        refuse_ended_input(spark, control)
-    messages = read_parquet_stream(spark, source, MESSAGES_SCHEMA, max_files_per_trigger)
-    rejects = (
-        decode.rejected_payloads(messages)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{root}/rejects")
-        .option("path", rejects_path)
-    )
-    clocked = with_end_marker(spark, messages, control, MESSAGES_SCHEMA).withWatermark("publish_ts", disorder)
-    classified = decode.classify_payloads(clocked, keep=(END_MARKER_COLUMN,))
-    # The marker must pass the decoder's filter to reach the clock.
-    readings = classified.where(F.col("reason").isNull() | F.col(END_MARKER_COLUMN)).select(
-        *decode.READING_COLUMNS, END_MARKER_COLUMN
-    )
-    located = nearest_sniffer_by_publish_time(readings, method, size, delay, watermark=None)
+    clock = messages.select(F.col("publish_ts").alias("clock")).unionByName(end_of_input(messages.sparkSession, root, closing))
+    located = nearest_sniffer_by_publish_time(decode.decode_readings(messages), clock, method, size, delay, disorder)
 
     def feed_sinks(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
-            writer = _writer(batch, epoch_id)
-            append_history(batch, history_path, writer)
-            _publish_batch(spark, batch, store_path, claim_version(spark, store_path, writer), ttl_ms)
+            if not batch.isEmpty():
+                append_history(batch, history_path, _writer(batch, epoch_id))
+                current.offer(batch, _writer(batch, epoch_id))
         finally:
             batch.unpersist()
 
     main = located.writeStream.foreachBatch(feed_sinks).option("checkpointLocation", f"{root}/main")
-    return [
-        _trigger(main, available_now, interval).start(),
-        _trigger(rejects, available_now, interval).start(),
-    ]
+    rejects = _to_table(decode.rejected_payloads(messages), rejects_path, f"{root}/rejects")
+    return [_trigger(main, available_now, interval).start(), _trigger(rejects, available_now, interval).start()]
 
 
 def start_current_location_stream(
-    spark: SparkSession,
-    source: str,
-    store_path: str,
+    locations: DataFrame,
+    current: CurrentTable,
     checkpoint: str,
     updates_path: str | None = None,
-    ttl_ms: int | None = CURRENT_TTL_MS,
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Upsert appended history rows streaming from ``source`` into the keyed store.
+    """Publish ``locations`` that arrive as a stream, such as appended history rows, to ``current``.
 
-    Each micro-batch's newest location per beacon is merged under the rules
-    of :func:`proxiloc.operators.store.publish_current` into a store version
-    of its own, writing only the keys that change; the unreadable
-    stored values that block the batch's keys are reported beside it, and
-    with ``updates_path`` every replacement is written to a change feed.
+    With ``updates_path``, every replacement of an older location is written to a change feed there, in a
+    partition for each micro-batch.
     """
-    history = read_parquet_stream(spark, source, LOCATIONS_SCHEMA)
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
+    def publish(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
-            version = claim_version(spark, store_path, _writer(batch, epoch_id))
-            _publish_batch(spark, batch, store_path, version, ttl_ms, updates_path)
+            name = _writer(batch, epoch_id)
+            if updates_path is not None:
+                before = current.rows(without=name, keys=batch.select(F.col("adv_addr").alias("key")))
+                updates = location_updates(batch, before).withColumn("batch", F.lit(name))
+                updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(updates_path)
+            current.offer(batch, name)
         finally:
             batch.unpersist()
 
-    writer = history.writeStream.foreachBatch(upsert).option(
-        "checkpointLocation", f"{checkpoint.rstrip('/')}/query"
-    )
+    writer = locations.writeStream.foreachBatch(publish).option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")
     return _trigger(writer, available_now, interval).start()
+
+
+def start_beacon_visits_stream(
+    locations: DataFrame,
+    output_path: str,
+    checkpoint: str,
+    wait: str = "1 hour",
+    available_now: bool = False,
+    interval: str | None = None,
+    closing: bool = False,
+) -> StreamingQuery:
+    """Append every visit of a beacon to ``output_path`` once it has gone silent (see :func:`beacon_visits`)."""
+    visits = beacon_visits(locations, end_of_input(locations.sparkSession, checkpoint, closing), wait=wait)
+    return _trigger(_to_table(visits, output_path, f"{checkpoint.rstrip('/')}/query"), available_now, interval).start()
+
+
+def start_archive_stream(
+    messages: DataFrame,
+    archive_path: str,
+    checkpoint: str,
+    remember: str = "7 days",
+    available_now: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Archive raw ``messages``, each once, in a table partitioned by the UTC date of publication.
+
+    A queue may deliver a message again. Copies are known by their ``message_id`` for the time ``remember``
+    after the first delivery. No message is left out for being old, and none for having a payload like another's.
+    """
+    arrived = messages.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", remember)
+    once = arrived.dropDuplicatesWithinWatermark(["message_id"]).drop("arrived_at")
+    dated = once.withColumn("date", utc_date(F.col("publish_ts")))
+    return _trigger(_to_table(dated, archive_path, f"{checkpoint.rstrip('/')}/query", "date"), available_now, interval).start()

@@ -1,217 +1,81 @@
 """Nearest sniffer over readings that arrive as a stream.
 
-Two ways to decide when a window is complete:
-
-* :func:`nearest_sniffer_by_publish_time` judges lateness by publish time,
-  the way the batch rule of :func:`proxiloc.operators.readings.is_late`
-  does: a reading counts unless it was published at or after its window end
-  plus ``delay``. A window closes once the stream's publish-time watermark
-  (largest publish time seen minus ``disorder``) passes that deadline. Spark's
-  built-in windowed aggregation can only close windows on the event-time
-  column it groups by, so this is a custom stateful operator
-  (``applyInPandasWithState`` with event-time timeouts) whose state per
-  (beacon, span of time) holds each open window's multiset of (sniffer,
-  RSSI) samples as value counts: exact for the mean and the median alike,
-  and small because RSSI is an integer.
-* :func:`nearest_sniffer_by_event_time` is Spark's own event-time watermark
-  (largest reading time seen minus a delay) with two chained append-mode
-  aggregations, fully JVM-side.
+Windows are counted and scored by Spark's own aggregations, and each is emitted once, in append mode. What
+decides that a window is complete is a clock: a column of times whose largest value, less an allowance, is the
+stream's watermark. Spark closes the groups of an aggregation by the column that carries the watermark, so the
+clock joins the readings as a branch of its own that yields no rows, and every reading carries the time at which
+its window closes.
+
+* :func:`nearest_sniffer_by_publish_time` takes publish times as the clock, so that lateness means the same as in
+  :func:`proxiloc.operators.readings.is_late`.
+* :func:`nearest_sniffer_by_event_time` takes the times of the readings themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from proxiloc.constants import BEACON_PREFIX, DISORDER, LATENESS_DELAY, SNIFFER_PREFIX, WINDOW
-from proxiloc.functions.windows import interval_micros, window_start_micros
+from proxiloc.functions.windows import interval_micros, stamp_from_start, window_end, window_start
 from proxiloc.operators.readings import is_late, known_devices
 from proxiloc.operators.scoring import check_method, strongest_sniffer
 
-END_MARKER_COLUMN = "_end_of_input"
-
-_STATE_SCHEMA = "window_starts ARRAY<BIGINT>, sniffers ARRAY<STRING>, rssi ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
-_OUTPUT_SCHEMA = "adv_addr STRING, sniffer_addr STRING, window_start_ms BIGINT"
-
-
-def best_sniffer(samples: dict[tuple[str, float], int], method: str) -> str:
-    """The winning sniffer of one window from its ``(sniffer, rssi) -> count`` samples.
-
-    The highest mean (or exact median, the even case averaging the two
-    middle values) wins; ties go to the smallest address. Windows hold a
-    handful of sniffers and samples, so plain Python beats building frames.
-    """
-    per_sniffer: dict[str, list[tuple[float, int]]] = {}
-    for (sniffer, rssi), count in samples.items():
-        per_sniffer.setdefault(sniffer, []).append((rssi, count))
-    best, best_score = None, None
-    for sniffer in sorted(per_sniffer):
-        values = per_sniffer[sniffer]
-        if method == "mean":
-            score = sum(v * c for v, c in values) / sum(c for _, c in values)
-        else:
-            score = _median_of_counts(values)
-        if best_score is None or score > best_score:
-            best, best_score = sniffer, score
-    return best
-
-
-def _median_of_counts(values: list[tuple[float, int]]) -> float:
-    ordered = sorted(values)
-    n = sum(c for _, c in ordered)
-    lower_rank, upper_rank = (n - 1) // 2, n // 2
-    lower = upper = None
-    seen = 0
-    for v, c in ordered:
-        if lower is None and lower_rank < seen + c:
-            lower = v
-        if upper_rank < seen + c:
-            upper = v
-            break
-        seen += c
-    return (lower + upper) / 2.0
+#: A stream's watermark starts at the epoch. Windows that would close before are held until the clock moves.
+FIRST_CLOSING_US = 1_000
 
 
-def _span_state_function(size_ms: int, delay_ms: int, method: str):
-    """The per-(beacon, span) function of the publish-time operator.
-
-    The state of a group holds the samples of every open window of one
-    beacon within one span of time, as flat (window, sniffer, rssi, count)
-    lists. The group's timeout is the earliest deadline (window end plus
-    delay) among them; when the watermark passes it, the windows due are
-    emitted and dropped from the state, and the timeout moves to the next.
-    """
-
-    def load(state: GroupState) -> dict[int, dict[tuple[str, float], int]]:
-        windows: dict[int, dict[tuple[str, float], int]] = {}
-        if state.exists:
-            starts, sniffers, rssi, counts = state.get
-            for w, s, v, c in zip(starts, sniffers, rssi, counts):
-                samples = windows.setdefault(int(w), {})
-                samples[(s, v)] = samples.get((s, v), 0) + c
-        return windows
-
-    def save(state: GroupState, windows: dict) -> None:
-        starts, sniffers, rssi, counts = [], [], [], []
-        for w, samples in windows.items():
-            for (s, v), c in samples.items():
-                starts.append(w)
-                sniffers.append(s)
-                rssi.append(v)
-                counts.append(c)
-        state.update((starts, sniffers, rssi, counts))
-
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] is None or key[1] is None:
-            # The end-of-input marker: it only moved the clock.
-            return
-        watermark = state.getCurrentWatermarkMs()
-        windows = load(state)
-        if not state.hasTimedOut:
-            known = set(windows)
-            for batch in batches:
-                rows = zip(
-                    batch["window_start_ms"].tolist(),
-                    batch["sniffer_addr"].tolist(),
-                    batch["rssi"].tolist(),
-                )
-                for w, sniffer, rssi in rows:
-                    if w not in known and watermark > 0 and w + size_ms + delay_ms <= watermark:
-                        # Its window closed before the reading arrived.
-                        continue
-                    samples = windows.setdefault(w, {})
-                    samples[(sniffer, rssi)] = samples.get((sniffer, rssi), 0) + 1
-        due = sorted(w for w in windows if w + size_ms + delay_ms <= watermark)
-        if due:
-            yield pd.DataFrame(
-                {
-                    "adv_addr": [key[0]] * len(due),
-                    "sniffer_addr": [best_sniffer(windows[w], method) for w in due],
-                    "window_start_ms": due,
-                }
-            )
-            for w in due:
-                del windows[w]
-        if windows:
-            save(state, windows)
-            state.setTimeoutTimestamp(min(windows) + size_ms + delay_ms)
-        elif state.exists:
-            state.remove()
-
-    return fn
+def _score_by_clock(
+    readings: DataFrame, clock: DataFrame, allowance: str, delay_us: int, method: str, size: str
+) -> DataFrame:
+    """Scores ``readings`` per window, each closing ``delay_us`` after its end by ``clock`` (column ``clock``)."""
+    ends: Column = F.unix_micros(window_end(F.col("datetime"), size)) + F.lit(delay_us)
+    windowed = readings.select(
+        F.timestamp_micros(F.greatest(ends, F.lit(FIRST_CLOSING_US))).alias("closes"),
+        window_start(F.col("datetime"), size).alias("window_start"),
+        "adv_addr",
+        "sniffer_addr",
+        F.col("rssi").cast("double").alias("rssi"),
+    )
+    missing = [F.lit(None).cast(field.dataType).alias(field.name) for field in windowed.schema.fields[1:]]
+    # No time lies before the first one, so no row of the clock reaches the aggregation. The filter reads the
+    # column with the watermark and thus stays behind it.
+    ticks = clock.select(F.col("clock").alias("closes"), *missing).withWatermark("closes", allowance)
+    ticks = ticks.where(F.unix_micros("closes") < F.lit(-(2**62)))
+    score = F.avg("rssi") if method == "mean" else F.median("rssi")
+    scores = ticks.unionByName(windowed).groupBy("closes", "window_start", "adv_addr", "sniffer_addr").agg(score.alias("score"))
+    top = strongest_sniffer(scores, "closes")
+    return top.select("adv_addr", "sniffer_addr", stamp_from_start(F.col("window_start"), size).alias("datetime"))
 
 
 def nearest_sniffer_by_publish_time(
     readings: DataFrame,
+    clock: DataFrame | None = None,
     method: str = "mean",
     size: str = WINDOW,
     delay: str = LATENESS_DELAY,
-    watermark: str | None = DISORDER,
+    disorder: str = DISORDER,
     beacon_prefix: str = BEACON_PREFIX,
     sniffer_prefix: str = SNIFFER_PREFIX,
-    span: str = "1 minute",
 ) -> DataFrame:
     """Streaming nearest sniffer per beacon and window, windows closing by publish time.
 
-    ``readings`` is a streaming DataFrame of readings (``rssi, adv_addr,
-    sniffer_addr, datetime, publish_ts``), optionally with a boolean
-    ``_end_of_input`` column whose true rows only advance the clock. A
-    reading counts unless it is late by the batch rule; each window is
-    emitted once, in append mode, when the publish-time watermark passes its
-    end plus ``delay``. Readings arriving after their window closed are left
-    out. ``watermark`` is the allowed disorder of publish times; pass
-    ``None`` when the caller has already set the publish-time watermark
-    upstream. State is grouped by beacon and ``span`` (a whole number of
-    windows), so a busy beacon is split by time across tasks while each
-    Python call serves several windows. Output: ``adv_addr, sniffer_addr,
-    datetime`` (window end minus 1 ms).
+    ``readings`` is a stream of ``rssi, adv_addr, sniffer_addr, datetime, publish_ts``. A reading counts unless
+    it was published at or after its window end plus ``delay``; one without a publish time always does. A window
+    is emitted when publish times have passed that deadline by ``disorder``. This is how long the job waits for
+    readings that arrive behind newer ones; what comes later still is left out, and Spark reports the number of
+    such rows in the query's progress. ``clock`` may give the publish times (column ``clock``) of a wider stream,
+    such as all raw messages. Output: ``adv_addr, sniffer_addr, datetime`` (window end minus 1 ms).
     """
     check_method(method)
-    size_us, delay_us, span_us = interval_micros(size), interval_micros(delay), interval_micros(span)
-    if size_us % 1000 or delay_us % 1000:
-        raise ValueError("window size and delay must be whole milliseconds")
-    if span_us % size_us:
-        span_us = size_us * max(1, span_us // size_us)
-    clocked = readings if watermark is None else readings.withWatermark("publish_ts", watermark)
-    counts = known_devices(beacon_prefix, sniffer_prefix) & ~is_late(size, delay)
-    if END_MARKER_COLUMN in clocked.columns:
-        # Catalyst pushes filters that do not read publish_ts below the
-        # watermark, so the marker must pass every filter to reach the clock;
-        # its NULL key is then ignored by the operator.
-        counts = counts | F.col(END_MARKER_COLUMN)
-    counted = clocked.where(counts)
-    window_ms = (window_start_micros(F.col("datetime"), size_us) / F.lit(1000)).cast("long")
-    keyed = counted.select(
-        "adv_addr",
-        (window_ms - F.pmod(window_ms, F.lit(span_us // 1000))).alias("span_start_ms"),
-        window_ms.alias("window_start_ms"),
-        "sniffer_addr",
-        F.col("rssi").cast("double").alias("rssi"),
-        # The watermark column must reach the operator for its timeouts; Spark
-        # then also drops readings published more than the allowed disorder
-        # behind the stream's progress.
-        "publish_ts",
-    )
-    closed = keyed.groupBy("adv_addr", "span_start_ms").applyInPandasWithState(
-        _span_state_function(size_us // 1000, delay_us // 1000, method),
-        outputStructType=_OUTPUT_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return closed.select(
-        "adv_addr",
-        "sniffer_addr",
-        F.timestamp_millis(F.col("window_start_ms") + F.lit(size_us // 1000 - 1)).alias("datetime"),
-    )
+    clock = readings.select(F.col("publish_ts").alias("clock")) if clock is None else clock
+    counted = readings.where(known_devices(beacon_prefix, sniffer_prefix) & ~is_late(size, delay))
+    return _score_by_clock(counted, clock, disorder, interval_micros(delay), method, size)
 
 
 def nearest_sniffer_by_event_time(
     readings: DataFrame,
+    end: DataFrame | None = None,
     method: str = "mean",
     size: str = WINDOW,
     delay: str = LATENESS_DELAY,
@@ -219,48 +83,20 @@ def nearest_sniffer_by_event_time(
     sniffer_prefix: str = SNIFFER_PREFIX,
     max_clock_lead: str | None = None,
 ) -> DataFrame:
-    """Streaming nearest sniffer with lateness judged by an event-time watermark.
+    """Streaming nearest sniffer with lateness judged by the times of the readings.
 
-    The watermark is the largest reading time seen minus ``delay``; readings
-    behind it are dropped by Spark and each window is emitted once when the
-    watermark passes its end. Scores and the top sniffer are two chained
-    append-mode aggregations on the window column, with partial aggregation
-    and state in the JVM.
+    A window is emitted when the largest reading time seen, less ``delay``, has passed its end; readings of
+    emitted windows are left out. ``end`` may add a stream of further clock times, such as the end of the input.
 
-    One sniffer whose clock runs fast would drag the watermark ahead and make
-    every other reading late. With ``max_clock_lead`` set, readings claiming
-    a time more than that far after their publication are left out before
-    they reach the watermark (readings without a publish time are kept).
+    One sniffer whose clock runs fast would drag the watermark ahead and make every other reading late. With
+    ``max_clock_lead`` set, readings claiming a time more than that far after their publication are left out
+    (readings without a publish time are kept).
     """
     check_method(method)
-    counts = known_devices(beacon_prefix, sniffer_prefix)
+    counted = readings.where(known_devices(beacon_prefix, sniffer_prefix))
     if max_clock_lead is not None:
         lead_us = interval_micros(max_clock_lead)
         ahead = F.unix_micros("datetime") > F.unix_micros("publish_ts") + F.lit(lead_us)
-        counts = counts & ~F.coalesce(ahead, F.lit(False))
-    if END_MARKER_COLUMN in readings.columns:
-        # The end-of-input marker must reach the watermark; its group (no
-        # beacon, a window at the end of time) never closes.
-        counts = counts | F.col(END_MARKER_COLUMN)
-    clocked = readings.where(counts).withWatermark("datetime", delay)
-    score = F.avg("rssi") if method == "mean" else F.median("rssi")
-    scores = (
-        clocked.select(
-            F.window("datetime", size).alias("window"),
-            "adv_addr",
-            "sniffer_addr",
-            F.col("rssi").cast("double").alias("rssi"),
-        )
-        .groupBy("window", "adv_addr", "sniffer_addr")
-        .agg(score.alias("score"))
-        .withColumnRenamed("window", "window_start")
-    )
-    top = strongest_sniffer(scores)
-    # The marker's group has no sniffer. This filter reads the aggregate's
-    # result, so Catalyst cannot push it down to the sources, where it
-    # would drop the marker before the watermark sees it.
-    return top.where(F.col("sniffer_addr").isNotNull()).select(
-        "adv_addr",
-        "sniffer_addr",
-        F.timestamp_micros(F.unix_micros(F.col("window_start.end")) - F.lit(1000)).alias("datetime"),
-    )
+        counted = counted.where(~F.coalesce(ahead, F.lit(False)))
+    clock = counted.select(F.col("datetime").alias("clock"))
+    return _score_by_clock(counted, clock if end is None else clock.unionByName(end), delay, 0, method, size)

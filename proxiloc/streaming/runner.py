@@ -1,70 +1,54 @@
 """Running streaming queries over inputs that end, and closing their last windows.
 
-A watermark only moves when data arrives, so the windows of an input's last
-moments would stay open forever. An end-of-input marker fixes that: a
-second, tiny file source (the control folder) whose single row carries a
-publish time far in the future and ``_end_of_input = true``.
-Unioned with the data before the watermark, it advances the clock past every
-open window; the operators then drop it. The marker ends an input for good: the
-clock is saved in the checkpoint, so nothing sent later would count, and a job
-whose input has ended refuses to start again. To pause a job, just stop its
-query; open windows stay in the checkpoint and go on after a restart.
+A stream's clock only moves when data arrives, so the windows of an input's last moments would stay open
+forever. An end-of-input marker fixes that: a time after all others, written to a small control folder that the
+job watches as part of its clock. The marker ends an input for good: the clock is saved in the checkpoint, so
+nothing sent later would count, and a job whose input has ended refuses to start again. To pause a job, just
+stop its query; open windows stay in the checkpoint and go on after a restart.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from proxiloc.sources.tables import read_parquet_stream
-from proxiloc.streaming.nearest import END_MARKER_COLUMN
 
-# Publish time of the end-of-input marker: the last whole second pandas can
-# represent (its timestamps are nanoseconds), since the marker row passes
-# through the Arrow-batched stateful operator. Windows dated later than this
-# are not closed by the marker.
-END_OF_TIME = _dt.datetime(2262, 4, 11, 23, 47, 16, tzinfo=_dt.timezone.utc)
+#: Allowance of a job that replays a finite input: all windows stay open until the input ends.
+UNTIL_END = "3650000 days"
 
+# The marker's time in microseconds, about the year 100,000: after every window, even less the allowance above.
+END_OF_TIME_US = 98_000 * 365 * 86_400_000_000
 
-def with_end_marker(spark: SparkSession, data: DataFrame, control_dir: str, schema: str) -> DataFrame:
-    """Union a data stream with the end-of-input marker stream of ``control_dir``.
 
-    Both streams get the boolean ``_end_of_input`` column; ``schema`` is the
-    data's declared schema.
-    """
-    marker = read_parquet_stream(spark, control_dir, f"{schema}, {END_MARKER_COLUMN} BOOLEAN")
-    return data.withColumn(END_MARKER_COLUMN, F.lit(False)).unionByName(marker)
+def control_folder(checkpoint: str) -> str:
+    """Folder watched for the end-of-input marker of the job checkpointed at ``checkpoint``."""
+    return f"{checkpoint.rstrip('/')}/_control"
 
 
-def write_end_marker(spark: SparkSession, control_dir: str, schema: str) -> None:
-    """Drop the end-of-input marker into ``control_dir``; open windows then close."""
-    columns = [c.strip().split()[0] for c in schema.split(",")]
-    row = {c: None for c in columns}
-    row["publish_ts"] = END_OF_TIME
-    if "datetime" in row:
-        row["datetime"] = END_OF_TIME
-    marker = spark.createDataFrame([row], schema).withColumn(END_MARKER_COLUMN, F.lit(True))
-    marker.coalesce(1).write.mode("append").parquet(control_dir)
+def end_of_input(spark: SparkSession, checkpoint: str, closing: bool) -> DataFrame:
+    """The stream of the job's end-of-input marker, as column ``clock``.
+
+    Unless the job is started for ``closing``, an input that has ended is refused, as new data would be dropped.
+    """
+    folder = control_folder(checkpoint)
+    ensure_folder(spark, folder)
+    if not closing and not spark.read.schema("clock TIMESTAMP").parquet(folder).isEmpty():
+        raise RuntimeError(f"the input of this job has ended ({folder}); start it with a new checkpoint folder")
+    return read_parquet_stream(spark, folder, "clock TIMESTAMP")
 
 
-def refuse_ended_input(spark: SparkSession, control_dir: str) -> None:
-    """Raise if the end-of-input marker was written to ``control_dir``, as new data would be dropped."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(control_dir)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if any(status.getPath().getName().endswith(".parquet") for status in fs.listStatus(hpath)):
-        raise RuntimeError(f"the input of this job has ended ({control_dir}); start it with a new checkpoint folder")
+def write_end_marker(spark: SparkSession, checkpoint: str) -> None:
+    """End the input of the job checkpointed at ``checkpoint``; its open windows close when it runs next."""
+    marker = spark.range(1).select(F.timestamp_micros(F.lit(END_OF_TIME_US)).alias("clock"))
+    marker.write.mode("append").parquet(control_folder(checkpoint))
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create folder ``path`` if missing, so a file stream can watch it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        fs.mkdirs(hpath)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
 def await_all(*queries: StreamingQuery) -> None:

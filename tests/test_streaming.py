@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import time
+from collections import Counter
 
 import pytest
 from conftest import UTC, data_dir, spark_rows
+from pyspark.sql import functions as F
 
-from proxiloc.operators import decode, readings, scoring
+from proxiloc.operators import decode, readings, scoring, store
 from proxiloc.plans import jobs, streams
-from proxiloc.sources.tables import LOCATIONS_SCHEMA, READINGS_SCHEMA, read_table
+from proxiloc.sinks.current import CurrentTable, KeyValueService
+from proxiloc.sinks.history import read_history
+from proxiloc.sources.tables import LOCATIONS_SCHEMA, MESSAGES_SCHEMA, READINGS_SCHEMA, read_parquet_stream, read_table
 from proxiloc.streaming import jobs as stream_jobs
-from proxiloc.streaming.runner import await_all, write_end_marker
+from proxiloc.streaming.nearest import nearest_sniffer_by_publish_time
+from proxiloc.streaming.runner import UNTIL_END, await_all, write_end_marker
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
 B, Z = "18:7a:93:00:00:01", "18:7a:93:00:00:09"
@@ -46,12 +52,12 @@ def test_store_stream_equals_batch(spark, folder):
     assert spark_rows(streams.current_location_stream(spark, where)) == spark_rows(jobs.publish_current(spark, where))
 
 
-def _write_files(spark, folder, files):
+def _write_files(spark, folder, files, schema=READINGS_SCHEMA):
     """One Parquet file per micro-batch, with increasing modification times."""
     os.makedirs(folder, exist_ok=True)
     for i, rows in enumerate(files):
         part = f"{folder}/part-{i:03d}"
-        spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.parquet(part)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(part)
         for name in os.listdir(part):
             if name.endswith(".parquet"):
                 os.rename(f"{part}/{name}", f"{folder}/{i:03d}.parquet")
@@ -67,9 +73,9 @@ def _row(sniffer, rssi, seconds, published=None, beacon=B):
 
 def _event_time_run(spark, scratch, files, **options):
     _write_files(spark, f"{scratch}/in", files)
+    source = read_parquet_stream(spark, f"{scratch}/in", READINGS_SCHEMA, 1)
     q = stream_jobs.start_event_time_stream(
-        spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", delay="0 seconds",
-        available_now=True, max_files_per_trigger=1, **options,
+        source, f"{scratch}/out", f"{scratch}/ck", delay="0 seconds", available_now=True, **options
     )
     await_all(q)
     rows = spark.read.schema(LOCATIONS_SCHEMA).parquet(f"{scratch}/out").collect()
@@ -116,13 +122,13 @@ def test_publish_time_stream_closes_and_restarts(spark, scratch):
     def run(closing=False):
         await_all(
             stream_jobs.start_nearest_sniffer_stream(
-                spark, f"{scratch}/in", out, ck, available_now=True, max_files_per_trigger=1, closing=closing
+                read_parquet_stream(spark, f"{scratch}/in", READINGS_SCHEMA, 1), out, ck, available_now=True, closing=closing
             )
         )
 
     run()
     run()
-    write_end_marker(spark, stream_jobs.control_folder(ck), READINGS_SCHEMA)
+    write_end_marker(spark, ck)
     with pytest.raises(RuntimeError):
         run()
     run(closing=True)
@@ -132,21 +138,6 @@ def test_publish_time_stream_closes_and_restarts(spark, scratch):
     assert got == sorted([(S1, stamp(9.999)), (S2, stamp(19.999)), (S1, stamp(29.999))])
 
 
-def test_window_scorer_matches_hand_cases():
-    from collections import Counter
-
-    from proxiloc.streaming.nearest import best_sniffer
-
-    def samples(s1, s2):
-        return Counter([(S1, float(v)) for v in s1] + [(S2, float(v)) for v in s2])
-
-    assert best_sniffer(samples([-60, -62], [-70, -50, -75]), "mean") == S1
-    assert best_sniffer(samples([-50, -50, -50, -98], [-58, -58]), "mean") == S2
-    assert best_sniffer(samples([-50, -50, -50, -98], [-58, -58]), "median") == S1
-    assert best_sniffer(samples([-60, -61], [-60, -60]), "median") == S2
-    assert best_sniffer(samples([-60], [-60]), "mean") == S1
-
-
 def test_clock_lead_guard_keeps_the_watermark_honest(spark, scratch):
     """A reading from a clock an hour fast would close every window; the guard sets it aside."""
     fast = [_row(S3, -40, 3600 + 5, published=6)]
@@ -178,71 +169,164 @@ def _split_messages(spark, folder, data, parts):
                 os.utime(f"{folder}/{i:03d}.parquet", (stamp, stamp))
 
 
-def test_main_stream_restart_repeats_and_loses_nothing(spark, sf0001, scratch):
-    from proxiloc.sinks.history import read_history
-    from proxiloc.sinks.store import initialise_store, read_store
-    from proxiloc.sources.tables import MESSAGES_SCHEMA
+def recording_client(folder):
+    """What opens a key-value client for tests: one file per key, so that all worker processes see it."""
 
-    messages = read_table(spark, sf0001, "beacon_messages")
-    store0 = read_table(spark, sf0001, "current_locations")
+    class FileClient:
+        def get_many(self, keys):
+            found = {}
+            for key in keys:
+                if os.path.exists(f"{folder}/{key}"):
+                    with open(f"{folder}/{key}", encoding="utf-8") as file:
+                        found[key] = tuple(json.load(file))
+            return found
 
-    def run(work, staged):
-        src = f"{work}/src"
-        initialise_store(spark, f"{work}/store", store0)
-
-        def once(closing=False):
-            await_all(*stream_jobs.start_beacon_location_stream(
-                spark, src, f"{work}/history", f"{work}/store", f"{work}/rejects", f"{work}/ck",
-                available_now=True, max_files_per_trigger=1, closing=closing))
-
-        _split_messages(spark, f"{work}/all", messages, 3)
-        os.makedirs(src, exist_ok=True)
-        for i in range(1, 4):
-            os.rename(f"{work}/all/{i:03d}.parquet", f"{src}/{i:03d}.parquet")
-            if staged:
-                once()
-                once()  # a restart with nothing new changes nothing
-        if not staged:
-            once()
-        write_end_marker(spark, stream_jobs.control_folder(f"{work}/ck"), MESSAGES_SCHEMA)
-        once(closing=True)
-        return read_history(spark, f"{work}/history"), read_store(spark, f"{work}/store")
+        def set_many(self, rows):
+            for key, value, expire_at in rows:
+                with open(f"{folder}/{key}", "w", encoding="utf-8") as file:
+                    json.dump([value, expire_at], file)
+                with open(f"{folder}.log", "a", encoding="utf-8") as log:
+                    log.write(f"{key}\n")
 
-    staged_history, staged_store = run(f"{scratch}/staged", True)
-    whole_history, whole_store = run(f"{scratch}/whole", False)
-    keys = spark_rows(staged_history.select("adv_addr", "datetime"))
-    assert max(keys.values()) == 1
-    assert spark_rows(staged_history) == spark_rows(whole_history)
-    assert spark_rows(staged_store) == spark_rows(whole_store)
-    assert sum(keys.values()) > 0
+        def close(self):
+            pass
 
+    os.makedirs(folder)
+    return lambda: FileClient()
 
-def test_event_time_stream_over_one_batch_equals_batch(spark, sf001):
-    """Read as one micro-batch and closed by the marker, nothing is behind the watermark."""
-    expected = scoring.nearest_sniffer(read_table(spark, sf001, "sniffer_readings"))
-    assert spark_rows(streams.nearest_sniffer_event_watermark(spark, sf001)) == spark_rows(expected)
 
+def _main_job(spark, messages, store0, work, staged, current):
+    """Run the main job over three files, at once or with restarts in between, to the end of its input."""
+    src = f"{work}/src"
 
-def test_stream_of_many_files_equals_batch(spark, sf0001, scratch):
-    """Rows that arrive in later micro-batches, behind newer ones, still count in their window."""
-    from proxiloc.operators.readings import drop_late
+    def once(closing=False):
+        source = read_parquet_stream(spark, src, MESSAGES_SCHEMA, 1)
+        await_all(*stream_jobs.start_beacon_location_stream(
+            source, f"{work}/history", current, f"{work}/rejects", f"{work}/ck", available_now=True, closing=closing))
 
-    readings = read_table(spark, sf0001, "sniffer_readings")
-    rows = readings.collect()
-    _write_files(spark, f"{scratch}/in", [rows[i::8] for i in range(8)])
+    _split_messages(spark, f"{work}/all", messages, 3)
+    os.makedirs(src, exist_ok=True)
+    for i in range(1, 4):
+        os.rename(f"{work}/all/{i:03d}.parquet", f"{src}/{i:03d}.parquet")
+        if staged:
+            once()
+            once()  # a restart with nothing new changes nothing
+    if not staged:
+        once()
+    write_end_marker(spark, f"{work}/ck")
+    once(closing=True)
+    return spark_rows(read_history(spark, f"{work}/history"))
+
+
+def test_main_stream_restart_repeats_and_loses_nothing(spark, sf0001, scratch):
+    """With a table and with an outside service, restarts give what one run gives, and what the merge rule says."""
+    messages = read_table(spark, sf0001, "beacon_messages")
+    store0 = read_table(spark, sf0001, "current_locations")
+    table = CurrentTable(spark, f"{scratch}/table").start(store0)
+    whole = _main_job(spark, messages, store0, f"{scratch}/whole", False, table)
+    folder = f"{scratch}/service"
+    connect = recording_client(folder)
+    connect().set_many([tuple(row) for row in store0.collect()])
+    service = KeyValueService(connect, problems_path=f"{scratch}/problems")
+    staged = _main_job(spark, messages, store0, f"{scratch}/staged", True, service)
+    assert max(whole.values()) == 1
+    assert staged == whole
+    expected = spark_rows(store.publish_current(read_history(spark, f"{scratch}/whole/history"), store0))
+    assert spark_rows(table.rows()) == expected
+    assert Counter((key, *row) for key, row in connect().get_many(os.listdir(folder)).items()) == expected
+    # Offering everything again writes nothing.
+    with open(f"{folder}.log", encoding="utf-8") as log:
+        writes = log.read()
+    service.offer(read_history(spark, f"{scratch}/staged/history"), "again")
+    with open(f"{folder}.log", encoding="utf-8") as log:
+        assert log.read() == writes
+    rejects = spark.read.parquet(f"{scratch}/staged/rejects")
+    assert spark_rows(rejects) == spark_rows(decode.rejected_payloads(messages))
+
+
+def test_arrival_order_makes_no_reading_late(spark, scratch):
+    """Readings dealt over files in any order give the result of one batch."""
+    table = read_table(spark, data_dir("odd"), "sniffer_readings")
+    rows = table.collect()
+    _write_files(spark, f"{scratch}/in", [rows[3::5], rows[::5], rows[4::5], rows[1::5], rows[2::5]])
     ck, out = f"{scratch}/ck", f"{scratch}/out"
     for closing in (False, True):
         if closing:
-            write_end_marker(spark, stream_jobs.control_folder(ck), READINGS_SCHEMA)
-        await_all(stream_jobs.start_nearest_sniffer_stream(
-            spark, f"{scratch}/in", out, ck, available_now=True, max_files_per_trigger=1, disorder="9 days", closing=closing))
-    expected = scoring.nearest_sniffer(drop_late(readings))
+            write_end_marker(spark, ck)
+        source = read_parquet_stream(spark, f"{scratch}/in", READINGS_SCHEMA, 1)
+        await_all(stream_jobs.start_nearest_sniffer_stream(source, out, ck, "median", disorder=UNTIL_END, available_now=True, closing=closing))
+    expected = scoring.nearest_sniffer(readings.drop_late(table), "median")
     assert spark_rows(spark.read.schema(LOCATIONS_SCHEMA).parquet(out)) == spark_rows(expected)
 
 
-def test_writers_of_one_store_and_history_keep_each_others_rows(spark, scratch):
-    """Two streams with checkpoints of their own write to the same sinks."""
-    from proxiloc.sinks.store import claim_version
+def test_windows_before_1970_and_after_2262_close_too(spark, scratch):
+    moments = [dt.datetime(1900, 1, 1, 0, 0, 5), dt.datetime(9999, 12, 31, 23, 59, 55)]
+    _write_files(spark, f"{scratch}/in", [[(-60, B, "", S1, moment, None)] for moment in moments])
+    for closing in (False, True):
+        if closing:
+            write_end_marker(spark, f"{scratch}/ck")
+        source = read_parquet_stream(spark, f"{scratch}/in", READINGS_SCHEMA, 1)
+        await_all(stream_jobs.start_nearest_sniffer_stream(source, f"{scratch}/out", f"{scratch}/ck", available_now=True, closing=closing))
+    found = spark.read.schema(LOCATIONS_SCHEMA).parquet(f"{scratch}/out").select("adv_addr", F.date_format("datetime", "y-MM-dd HH:mm:ss.SSS"))
+    assert sorted(row[1] for row in found.collect()) == ["1900-01-01 00:00:09.999", "9999-12-31 23:59:59.999"]
+
+
+def test_stream_plan_stays_in_the_jvm(spark, sf0001):
+    source = read_parquet_stream(spark, f"{sf0001}/sniffer_readings.parquet", READINGS_SCHEMA)
+    plan = nearest_sniffer_by_publish_time(source)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
+
+
+def test_archive_keeps_each_message_once_over_restarts(spark, scratch):
+    # Made-up payloads: equal ones under two ids, an empty one, and copies within and between files.
+    day = [dt.datetime(2024, 1, d) for d in (1, 2)]
+    a, b, c = ("a", day[0], b"{}"), ("b", day[1], b"{}"), ("c", day[0], b"")
+    _write_files(spark, f"{scratch}/in", [[a, a, b], [b, c], [a]], MESSAGES_SCHEMA)
+    for _ in range(2):
+        source = read_parquet_stream(spark, f"{scratch}/in", MESSAGES_SCHEMA, 1)
+        await_all(stream_jobs.start_archive_stream(source, f"{scratch}/archive", f"{scratch}/ck", available_now=True))
+    archive = spark.read.parquet(f"{scratch}/archive").select("message_id", "publish_ts", "payload", F.col("date").cast("string"))
+    assert sorted(map(tuple, archive.collect())) == [
+        ("a", day[0], b"{}", "2024-01-01"),
+        ("b", day[1], b"{}", "2024-01-02"),
+        ("c", day[0], b"", "2024-01-01"),
+    ]
+
+
+def test_visits_are_joined_by_late_rows_and_reported_once(spark, scratch):
+    def at(seconds, sniffer=S1, beacon=B):
+        return (beacon, sniffer, T0 + dt.timedelta(seconds=seconds))
+
+    # The row at 170 comes last and joins 0 and 340; 520 is exactly 180 seconds later, a visit of its own.
+    files = [[at(0), at(0, S3), at(340, S3), at(340, S2)], [at(0), at(520), at(5, beacon=Z)], [at(170)]]
+    _write_files(spark, f"{scratch}/in", files, LOCATIONS_SCHEMA)
+    for closing in (False, False, True, True):
+        if closing:
+            write_end_marker(spark, f"{scratch}/ck")
+        source = read_parquet_stream(spark, f"{scratch}/in", LOCATIONS_SCHEMA, 1)
+        await_all(stream_jobs.start_beacon_visits_stream(source, f"{scratch}/out", f"{scratch}/ck", available_now=True, closing=closing))
+    found = spark.read.schema(streams.VISITS_SCHEMA).parquet(f"{scratch}/out").collect()
+    stamp = _stamp
+    assert sorted(map(tuple, found)) == [
+        (B, stamp(0), stamp(340), stamp(520.001), S1, S2, 3),
+        (B, stamp(520), stamp(520), stamp(700.001), S1, S1, 1),
+        (Z, stamp(5), stamp(5), stamp(185.001), S1, S1, 1),
+    ]
+
+
+def test_event_time_stream_over_one_batch_equals_batch(spark, sf001):
+    """Read as one micro-batch and closed by the marker, nothing is behind the watermark."""
+    expected = scoring.nearest_sniffer(read_table(spark, sf001, "sniffer_readings"))
+    assert spark_rows(streams.nearest_sniffer_event_watermark(spark, sf001)) == spark_rows(expected)
+
 
-    store = f"{scratch}/store"
-    assert [claim_version(spark, store, x) for x in ("a-0", "b-0", "a-1", "b-0", "a-0")] == [1, 2, 3, 2, 1]
+def test_location_updates_of_a_stream(spark, scratch):
+    """Each replacement gives one line, over restarts; keys without a location give none."""
+    table = CurrentTable(spark, f"{scratch}/table").start(spark.createDataFrame([], "key STRING, value STRING, expire_at BIGINT"))
+    rows = [[(B, S1, T0)], [(B, S2, T0 + dt.timedelta(seconds=10)), (Z, S1, T0)], [(B, S3, T0)]]
+    _write_files(spark, f"{scratch}/in", rows, LOCATIONS_SCHEMA)
+    for _ in range(2):
+        source = read_parquet_stream(spark, f"{scratch}/in", LOCATIONS_SCHEMA, 1)
+        await_all(stream_jobs.start_current_location_stream(source, table, f"{scratch}/ck", f"{scratch}/updates", available_now=True))
+    found = spark.read.schema(streams.UPDATES_SCHEMA).parquet(f"{scratch}/updates").drop("batch").collect()
+    assert list(map(tuple, found)) == [(B, _stamp(10), S1, S2)]
