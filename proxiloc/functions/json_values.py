@@ -121,12 +121,20 @@ def int_from_double(d: Column) -> Column:
     return F.when(t.between(INT_MIN, INT_MAX), t.cast("int"))
 
 
-def lenient_text(value: Column, kind: Column | None = None) -> Column:
+def number_text(text: Column, key: str) -> Column:
+    """The number that the JSON object ``text`` holds under ``key``, exactly as written there.
+
+    This parses the text once more, so use it only in the branch of a ``CASE`` that few rows take.
+    """
+    return F.from_json(text, f"`{key}` STRING", STRICT_JSON_OPTIONS)[key]
+
+
+def lenient_text(value: Column, number: Column, kind: Column | None = None) -> Column:
     """Read a JSON value as text.
 
     Strings are kept as they are, JSON null gives the text ``null``, numbers
-    and booleans give their JSON text, objects and lists the empty string.
-    A missing key stays NULL.
+    (through ``number``, see :func:`number_text`) and booleans give their JSON
+    text, objects and lists the empty string. A missing key stays NULL.
     """
     kind = json_kind(value) if kind is None else kind
     return (
@@ -134,6 +142,7 @@ def lenient_text(value: Column, kind: Column | None = None) -> Column:
         .when(kind == "STRING", F.try_variant_get(value, "$", "string"))
         .when(kind == "VOID", F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
+        .when(_is_number(kind), number)
         .otherwise(F.to_json(value))
     )
 

@@ -39,6 +39,12 @@ def window_start_micros(ts: Column, size_us: int) -> Column:
     return us - F.pmod(us, F.lit(size_us))
 
 
+def window_number(ts: Column, size: str) -> Column:
+    """Number of the epoch-aligned window holding ``ts``: 0 for the one that starts at the epoch."""
+    size_us = interval_micros(size)
+    return F.call_function("div", window_start_micros(ts, size_us), F.lit(size_us))
+
+
 def window_start(ts: Column, size: str) -> Column:
     """Start of the epoch-aligned window of length ``size`` holding ``ts``."""
     return F.timestamp_micros(window_start_micros(ts, interval_micros(size)))

@@ -29,6 +29,7 @@ from proxiloc.functions.json_values import (
     lenient_double,
     lenient_text,
     millis_to_timestamp_checked,
+    number_text,
     parse_object,
     seconds_to_millis,
     seconds_to_timestamp,
@@ -58,19 +59,17 @@ def _fields(messages: DataFrame) -> DataFrame:
     once per row; Catalyst does not inline a projection whose costly
     expressions the next one reads several times.
     """
-    j = F.col("_json")
-    parsed = accept_repeated_keys(messages).select(
-        "*", parse_object(payload_text(F.col("payload")), READING_KEYS).alias("_json")
-    )
+    j, text = F.col("_json"), payload_text(F.col("payload"))
+    parsed = accept_repeated_keys(messages).select("*", parse_object(text, READING_KEYS).alias("_json"))
     kinds = parsed.select("*", *[json_kind(j[k]).alias(f"_kind_{k}") for k in READING_KEYS])
     kind = {k: F.col(f"_kind_{k}") for k in READING_KEYS}
     values = kinds.select(
         "*",
         is_object(j).alias("_is_object"),
         lenient_double(j["rssi"], kind["rssi"]).alias("_rssi_double"),
-        lenient_text(j["adv_addr"], kind["adv_addr"]).alias("_adv_addr"),
-        lenient_text(j["adv_constructor"], kind["adv_constructor"]).alias("_adv_constructor"),
-        lenient_text(j["sniffer_addr"], kind["sniffer_addr"]).alias("_sniffer_addr"),
+        lenient_text(j["adv_addr"], number_text(text, "adv_addr"), kind["adv_addr"]).alias("_adv_addr"),
+        lenient_text(j["adv_constructor"], number_text(text, "adv_constructor"), kind["adv_constructor"]).alias("_adv_constructor"),
+        lenient_text(j["sniffer_addr"], number_text(text, "sniffer_addr"), kind["sniffer_addr"]).alias("_sniffer_addr"),
         lenient_double(j["datetime"], kind["datetime"]).alias("_seconds"),
         _all_present(j).alias("_has_keys"),
         (

@@ -55,6 +55,35 @@ def history_conflicts(history: DataFrame) -> DataFrame:
     )
 
 
+def repair_history(archive: DataFrame, history: DataFrame) -> DataFrame:
+    """The history as it should be, given the locations recomputed from archived messages.
+
+    ``archive`` has one row per beacon and time. It decides wherever it has one; all other distinct rows of
+    ``history`` stay, also where several sniffers share a time. ``action`` tells what happened to a row:
+
+    * ``added``: the history had nothing for this beacon and time;
+    * ``confirmed``: all its rows there name this sniffer;
+    * ``corrected``: some named another, and this one alone remains;
+    * ``kept``: the archive has nothing for this beacon and time.
+
+    Both tables meet in one aggregation. Repairing a repaired history adds and corrects nothing.
+    """
+    none = F.lit(None).cast("string")
+    recomputed = archive.select("adv_addr", "datetime", F.col("sniffer_addr").alias("right"), none.alias("stored"))
+    stored = history.select("adv_addr", "datetime", none.alias("right"), F.col("sniffer_addr").alias("stored"))
+    met = recomputed.unionByName(stored).groupBy("adv_addr", "datetime").agg(
+        F.max("right").alias("right"), F.collect_set("stored").alias("stored")
+    )
+    action = (
+        F.when(F.col("right").isNull(), F.lit("kept"))
+        .when(F.size("stored") == 0, F.lit("added"))
+        .when(F.col("stored") == F.array("right"), F.lit("confirmed"))
+        .otherwise(F.lit("corrected"))
+    )
+    sniffers = F.when(F.col("right").isNull(), F.col("stored")).otherwise(F.array("right"))
+    return met.select("adv_addr", F.explode(sniffers).alias("sniffer_addr"), "datetime", action.alias("action"))
+
+
 def latest_per_beacon(locations: DataFrame) -> DataFrame:
     """Each beacon's newest location: its latest ``datetime`` and a sniffer at that time.
 

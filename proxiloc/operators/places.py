@@ -1,4 +1,4 @@
-"""Reports on places and movement: stays, receiver coverage, occupancy, flows and shared addresses."""
+"""Reports on places and movement: stays, receiver coverage, occupancy, flows, contacts and shared addresses."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxiloc.constants import WINDOW
-from proxiloc.functions.windows import interval_micros, window_start
+from proxiloc.functions.windows import interval_micros, utc_date, window_number, window_start
 from proxiloc.operators.history import with_previous_location
 from proxiloc.operators.readings import filter_devices
 from proxiloc.operators.scoring import nearest_sniffer
@@ -16,8 +16,7 @@ HOUR = "1 hour"
 
 def _placed(locations: DataFrame, size: str) -> DataFrame:
     """Distinct ``adv_addr``, ``sniffer_addr`` and number ``w`` of the epoch-aligned window."""
-    size_us = interval_micros(size)
-    number = F.expr(f"floor(unix_micros(datetime) / {size_us}D)").cast("long")
+    number = window_number(F.col("datetime"), size)
     return locations.select("adv_addr", "sniffer_addr", number.alias("w")).distinct()
 
 
@@ -76,14 +75,37 @@ def movement_flows(locations: DataFrame) -> DataFrame:
     return moves.groupBy(*keys).agg(F.count("*").alias("moves"), F.countDistinct("adv_addr").alias("beacons"), F.median(seconds).alias("median_seconds"))
 
 
-def shared_addresses(readings: DataFrame, size: str = HOUR, times: float = 3.0) -> DataFrame:
+def shared_addresses(readings: DataFrame, locations: DataFrame, size: str = HOUR, times: float = 3.0) -> DataFrame:
     """Beacon addresses heard by far more sniffers within an hour than one tag can reach.
 
     ``sniffers_heard_by`` is the mean number of sniffers that hear the address in an hour; it is reported
-    where it exceeds ``times`` the median over all addresses, which is given as ``typical``.
+    where it exceeds ``times`` the median over all addresses, which is given as ``typical``. ``places`` is the
+    mean number of sniffers that ``locations`` places the address at in an hour, NULL if it is never placed.
     """
     placed = _placed(filter_devices(readings), size)
     at_once = placed.groupBy("adv_addr", "w").agg(F.count("*").alias("n"))
     beacons = at_once.groupBy("adv_addr").agg(F.count("*").alias("n_hours"), F.avg("n").alias("sniffers_heard_by"), F.max("n").alias("most_in_an_hour"))
     typical = beacons.agg(F.percentile_approx("sniffers_heard_by", 0.5, 10_000).alias("typical"))
-    return beacons.crossJoin(F.broadcast(typical)).where(F.col("sniffers_heard_by") > F.lit(times) * F.col("typical"))
+    shared = beacons.crossJoin(F.broadcast(typical)).where(F.col("sniffers_heard_by") > F.lit(times) * F.col("typical"))
+    located = _placed(locations, size).groupBy("adv_addr", "w").agg(F.count("*").alias("n"))
+    return shared.join(located.groupBy("adv_addr").agg(F.avg("n").alias("places")), "adv_addr", "left")
+
+
+def beacon_contacts(locations: DataFrame, size: str = WINDOW) -> DataFrame:
+    """How long each pair of beacons was together per UTC day: at the same sniffer in the same window.
+
+    ``seconds_together`` counts each window once, also where the two meet at several sniffers.
+    ``longest_seconds`` is the longest run of adjacent windows within the day, wherever they were. Beacons meet
+    by sniffer and window, so the work follows the number of meetings, not of pairs.
+    """
+    size_us = interval_micros(size)
+    placed = _placed(locations, size)
+    others = placed.toDF("other", "sniffer_addr", "w")
+    met = placed.join(others, ["sniffer_addr", "w"]).where(F.col("adv_addr") < F.col("other"))
+    together = met.select(F.col("adv_addr").alias("adv_addr_a"), F.col("other").alias("adv_addr_b"), "w").distinct()
+    pair = ["adv_addr_a", "adv_addr_b", "day"]
+    together = together.withColumn("day", utc_date(F.timestamp_micros(F.col("w") * F.lit(size_us))))
+    run = F.col("w") - F.row_number().over(Window.partitionBy(*pair).orderBy("w"))
+    runs = together.withColumn("run", run).groupBy(*pair, "run").agg(F.count("*").alias("n"))
+    seconds = lambda n: (n * F.lit(size_us) / F.lit(1_000_000)).cast("long")
+    return runs.groupBy(*pair).agg(seconds(F.sum("n")).alias("seconds_together"), seconds(F.max("n")).alias("longest_seconds"))

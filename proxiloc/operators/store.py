@@ -30,6 +30,7 @@ from proxiloc.functions.json_values import (
     lenient_text,
     millis_in_range,
     millis_to_timestamp,
+    number_text,
     parse_object,
     seconds_to_millis,
 )
@@ -58,8 +59,8 @@ def decode_store(store: DataFrame) -> DataFrame:
         "value",
         "expire_at",
         problem.alias("problem"),
-        lenient_text(j["adv_addr"]).alias("_adv"),
-        lenient_text(j["sniffer_addr"]).alias("_sniffer"),
+        lenient_text(j["adv_addr"], number_text(F.col("value"), "adv_addr")).alias("_adv"),
+        lenient_text(j["sniffer_addr"], number_text(F.col("value"), "sniffer_addr")).alias("_sniffer"),
         ms.alias("_ms"),
     )
     decoded = evaluate_once(decoded)

@@ -303,4 +303,9 @@ def movement_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that several beacons share, such as factory defaults."""
-    return places.shared_addresses(_readings(spark, data_dir))
+    return places.shared_addresses(_readings(spark, data_dir), _history(spark, data_dir))
+
+
+def beacon_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each pair of beacons was together, per UTC day."""
+    return places.beacon_contacts(_history(spark, data_dir))

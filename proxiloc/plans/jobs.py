@@ -13,10 +13,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxiloc.operators import decode, scoring, store
+from proxiloc.operators import decode, monitoring, scoring, store
+from proxiloc.operators.history import repair_history
 from proxiloc.sinks.current import CurrentLocations, CurrentTable
 from proxiloc.sinks.history import append_history as write_history
-from proxiloc.sinks.history import read_history
+from proxiloc.sinks.history import merge_history_files, read_history, write_dated
 from proxiloc.sinks.workspace import new_workspace, written
 from proxiloc.sources.tables import read_table
 
@@ -76,6 +77,28 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(spark, history_path)
 
 
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history repaired from all archived messages, written as a new table by date, with what was done."""
+    path = f"{new_workspace(spark, 'history_repair')}/history"
+    archive = scoring.nearest_sniffer(decode.decode_readings(read_table(spark, data_dir, "beacon_messages")))
+    write_dated(repair_history(archive, read_table(spark, data_dir, "location_history")), path)
+    schema = "adv_addr STRING, sniffer_addr STRING, datetime TIMESTAMP, action STRING, date DATE"
+    return spark.read.schema(schema).parquet(path).drop("date")
+
+
+def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and files per date after merging a history table of many small files."""
+    work = new_workspace(spark, "history_compaction")
+    write_history(read_table(spark, data_dir, "location_history").repartition(16), f"{work}/appended", "initial")
+    return merge_history_files(spark, f"{work}/appended", f"{work}/merged")
+
+
+def correct_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All decoded readings of ``beacon_messages`` with the clocks of their sniffers put right."""
+    readings = decode.decode_readings(read_table(spark, data_dir, "beacon_messages"))
+    return monitoring.correct_clocks(written(spark, readings, new_workspace(spark, "decoded_readings")))
+
+
 def fan_out_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest-sniffer rows fed once into both sinks; returns the appended rows."""
     work = new_workspace(spark, "fan_out_sinks")

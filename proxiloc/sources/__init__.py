@@ -6,6 +6,7 @@ from proxiloc.sources.tables import (
     READINGS_SCHEMA,
     SCHEMAS,
     STORE_SCHEMA,
+    as_messages,
     read_parquet_stream,
     read_payloads,
     read_table,
@@ -19,6 +20,7 @@ __all__ = [
     "READINGS_SCHEMA",
     "SCHEMAS",
     "STORE_SCHEMA",
+    "as_messages",
     "read_parquet_stream",
     "read_payloads",
     "read_table",

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Raw queue messages: one JSON reading per payload.
 MESSAGES_SCHEMA = "message_id STRING, publish_ts TIMESTAMP, payload BINARY"
@@ -87,3 +88,22 @@ def read_payloads(spark: SparkSession, path: str, stream: bool = False) -> DataF
     if stream:
         return read_parquet_stream(spark, path, MESSAGES_SCHEMA)
     return spark.read.schema(MESSAGES_SCHEMA).parquet(path)
+
+
+def as_messages(
+    rows: DataFrame, payload: str = "value", publish_ts: str | None = "timestamp", message_id: str | None = None
+) -> DataFrame:
+    """Rows of any source, such as a message queue or text files, in the declared message schema.
+
+    The arguments name the columns that hold the payload (text or bytes), the publish time and the id. Without
+    an id, a queue's ``topic``, ``partition`` and ``offset`` make one where present; what is missing stays NULL.
+    A source read as a stream stays one: ``as_messages(spark.readStream.format(...).load())``.
+    """
+    place = [name for name in ("topic", "partition", "offset") if name in rows.columns]
+    made = F.concat_ws("-", *[F.col(name).cast("string") for name in place]) if place else F.lit(None)
+    known = publish_ts is not None and publish_ts in rows.columns
+    return rows.select(
+        (made if message_id is None else F.col(message_id)).cast("string").alias("message_id"),
+        (F.col(publish_ts) if known else F.lit(None)).cast("timestamp").alias("publish_ts"),
+        F.col(payload).cast("binary").alias("payload"),
+    )

@@ -54,7 +54,7 @@ def test_repeated_nested_keys_are_read_and_words_are_no_numbers(spark):
     texts = [nested] + [json.dumps({**base, "adv_constructor": "v", "rssi": x}) for x in ("NaN", "Infinity", " -61.5 ", "1e1")]
     rows = [(str(i), T0, bytearray(x.encode())) for i, x in enumerate(texts)]
     messages = spark.createDataFrame(rows, "message_id string, publish_ts timestamp, payload binary")
-    lenient = {r["message_id"]: (r["rssi"], r["adv_constructor"]) for r in decode.accepted(decode.classify_payloads(messages)).collect()} if "message_id" in decode.accepted(decode.classify_payloads(messages)).columns else None
+    lenient = {r["message_id"]: r["adv_constructor"] for r in decode.decode_readings(messages).collect()}
     reasons = {r["message_id"]: r["reason"] for r in decode.classify_payloads(messages, strict=True).collect()}
-    assert lenient is None or lenient["0"] == (-50, "")
-    assert reasons == {"0": None, "1": "not_numeric", "2": reasons["2"], "3": None, "4": None} and reasons["2"] is not None
+    assert lenient["0"] == ""
+    assert reasons == {"0": None, "1": "not_numeric", "2": "rssi_out_of_range", "3": None, "4": None}
