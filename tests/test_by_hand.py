@@ -127,7 +127,11 @@ def test_merged_history_files(spark, scratch):
     merged = merge_history_files(spark, f"{scratch}/old", f"{scratch}/new").collect()
     assert sorted(tuple(row)[1:] for row in merged) == [(6000, 1), (6000, 1)]
     assert spark_rows(spark.read.parquet(f"{scratch}/new").drop("date")) == spark_rows(read_history(spark, f"{scratch}/old"))
-    some = merge_history_files(spark, f"{scratch}/old", f"{scratch}/some", ["2026-05-05"], file_bytes=5_000).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which would join parts as small as these
+    try:
+        some = merge_history_files(spark, f"{scratch}/old", f"{scratch}/some", ["2026-05-05"], file_bytes=5_000).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(some) == 1 and some[0]["n_rows"] == 6000 and 1 < some[0]["n_files"] <= 20
     write_dated(table, f"{scratch}/dated")
     assert spark_rows(spark.read.parquet(f"{scratch}/dated").drop("date")) == spark_rows(table)
