@@ -205,29 +205,27 @@ def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, ids: str
 
 
 def _schema(df: DataFrame, name: str, kind: str) -> str:
-    if name in df.columns:
-        raise ValueError(f"there is a column {name} already")
     return ", ".join([*(f"`{x.name}` {x.dataType.simpleString()}" for x in df.schema), f"`{name}` {kind}"])
 
 
 def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Adds column ``ids``: the token ids of the whole text, without special tokens.
 
-    Null and empty texts have no tokens. Other columns pass through; a column named as the new one is an error.
+    Null and empty texts have no tokens. Other columns pass through; one named as the new one gives way to it.
     """
-    ranks = read_ranks(ranks_path)
+    df, ranks = df.drop(ids), read_ranks(ranks_path)
     return df.mapInArrow(lambda x: _encoded(x, vocabulary_of(ranks), text, ids), _schema(df, ids, "array<int>"))
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Adds column ``decoded``: the bytes that the token ids stand for; none for null. An unknown id is an error."""
-    ranks = read_ranks(ranks_path)
+    df, ranks = df.drop(decoded), read_ranks(ranks_path)
     return df.mapInArrow(lambda x: _decoded(x, vocabulary_of(ranks), ids, decoded), _schema(df, decoded, "binary"))
 
 
 def encode_and_decode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Adds the columns of ``encode`` and ``decode`` in one pass, to store tokens with a check of their bytes."""
-    ranks = read_ranks(ranks_path)
+    df, ranks = df.drop(ids, decoded), read_ranks(ranks_path)
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(ranks)

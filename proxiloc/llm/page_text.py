@@ -277,10 +277,9 @@ def render_pages(pages: DataFrame) -> DataFrame:
     """``pages`` with column ``text``, the visible text of column html, in place of html.
 
     Null and empty pages give an empty text. Styles count only where an element carries them itself. A
-    column named text is an error.
+    column named text gives way to the new one.
     """
-    if "text" in pages.columns:
-        raise ValueError("there is a column text already")
+    pages = pages.drop("text")
     others = [x for x in pages.schema if x.name != "html"]
 
     def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,18 +12,22 @@ import hashlib
 import math
 import re
 import string
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 ROUNDS = 8
+#: Characters of a value that are permuted together; longer ones follow block by block.
+BLOCK_CHARS = 256
 #: The dates that are recognised, and permuted among themselves.
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 PATTERN = re.compile(
     r"""
-    (?P<secret>(?<!\w)(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?(?P<value>[\w+/=-]{8,}))
+    (?P<secret>(?<!\w)(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s{0,3}[:=]\s{0,3}(?:(?P<quote>["'])(?P<quoted>[^"'\r\n]{8,})(?P=quote)|["']?(?P<value>[^\s"'<>,;]{8,})))
   | (?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[a-zA-Z]{2,}(?![\w-]))
   | (?P<iban>(?<!\w)[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d))
@@ -57,7 +61,8 @@ class Permutation:
         """``value``'s place in the permutation of 0 to ``size - 1`` that belongs to ``kind``.
 
         The number is split into two digits of about equal base, which are added in turn to a keyed hash of
-        the other. Results beyond ``size`` are permuted again until one is below it.
+        the other, drawn with 128 bits more than the digit has, so that no part of a long number stays. Results
+        beyond ``size`` are permuted again until one is below it.
         """
         one = math.isqrt(max(size - 1, 0)) + 1
         bases = (one, -(-size // one))
@@ -65,13 +70,23 @@ class Permutation:
             left, right = divmod(value, bases[1])
             for turn in range(ROUNDS):
                 base = bases[turn % 2]
-                drawn = hashlib.blake2b(f"{kind}:{size}:{turn}:{right}".encode(), key=self.key, digest_size=32).digest()
+                drawn = hashlib.shake_256(self.key + f"{kind}:{size:x}:{turn}:{right:x}".encode()).digest(base.bit_length() // 8 + 17)
                 left, right = right, (left + int.from_bytes(drawn, "big")) % base
             value = left * bases[1] + right
             if value < size:
                 return value
 
 
+@lru_cache(maxsize=65536)
+def alike_characters(x: str) -> str:
+    """The characters that may stand for ``x``: of its kind (small letter, digit and so on) and part of Unicode."""
+    kind = unicodedata.category(x)
+    if kind[0] not in "LN":
+        return x
+    first = ord(x) // 128 * 128
+    return "".join(c for c in map(chr, range(first, first + 128)) if unicodedata.category(c) == kind)
+
+
 def luhn_digit(digits: str) -> str:
     """The check digit that follows ``digits`` in a card number."""
     doubled = (sum(divmod(2 * int(x), 10)) if i % 2 == 0 else int(x) for i, x in enumerate(reversed(digits)))
@@ -106,18 +121,23 @@ class Pseudonyms:
         return new
 
     def letters(self, text: str, kind: str) -> str:
-        """Permutes ASCII digits, small and capital letters each among themselves; others become letters."""
-        classes = [next((c for c in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if x in c), "" if x in ".+-_/=" else string.ascii_lowercase) for x in text]
-        size, value = 1, 0
-        for x, c in zip(text, classes, strict=True):
-            if c:
-                size, value = size * len(c), value * len(c) + (c.index(x) if x in c else ord(x) % len(c))
-        value, out = self.permuted(value, size, kind), []
-        for x, c in zip(reversed(text), reversed(classes), strict=True):
-            if c:
+        """Permutes letters and digits among those alike (see :func:`alike_characters`); others stay in place.
+
+        Each block of a long text is permuted by what came out of the one before.
+        """
+        out = [""]
+        for start in range(0, len(text), BLOCK_CHARS):
+            block = text[start : start + BLOCK_CHARS]
+            classes = [alike_characters(x) for x in block]
+            size, value = 1, 0
+            for x, c in zip(block, classes, strict=True):
+                size, value = size * len(c), value * len(c) + c.index(x)
+            value, new = self.permuted(value, size, f"{kind} {out[-1]}" if start else kind), []
+            for c in reversed(classes):
                 value, place = divmod(value, len(c))
-            out.append(c[place] if c else x)
-        return "".join(reversed(out))
+                new.append(c[place])
+            out.append("".join(reversed(new)))
+        return "".join(out)
 
     def replace(self, kind: str, text: str) -> str | None:
         """The pseudonym of a value of ``kind``, or None if the value isn't valid."""
@@ -185,8 +205,9 @@ class Pseudonyms:
         out, found, end = [], [], 0
         for match in PATTERN.finditer(text):
             kind = next(x for x in KINDS if match[x])
-            start, stop = match.span("value" if kind == "secret" else kind)
-            new = self.letters(match["value"], "secret") if kind == "secret" else self.replace(kind, match[kind])
+            part = ("quoted" if match["quoted"] else "value") if kind == "secret" else kind
+            start, stop = match.span(part)
+            new = self.letters(match[part], "secret") if kind == "secret" else self.replace(kind, match[kind])
             if new is not None:
                 out += [text[end:start], new]
                 found.append({"kind": kind, "start": start, "length": stop - start})
@@ -199,10 +220,9 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
 
     Recognised are e-mail addresses, card and bank account numbers, IP addresses, phone and social security
     numbers, dates, and values assigned to words like token or password. Numbers that fail validation stay.
-    Null and empty texts stay as they are. A column named replaced is an error.
+    Null and empty texts stay as they are. A column named replaced gives way to the new one.
     """
-    if "replaced" in documents.columns:
-        raise ValueError("there is a column replaced already")
+    documents = documents.drop("replaced")
     kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
 
     def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -110,10 +110,9 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, most: int = SAMPL
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Every row of ``documents`` with column ``score``: the probability of good quality, from its whole text.
 
-    Null and empty texts get the score of an empty one. A column named score is an error.
+    Null and empty texts get the score of an empty one. A column named score gives way to the new one.
     """
-    if "score" in documents.columns:
-        raise ValueError("there is a column score already")
+    documents = documents.drop("score")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

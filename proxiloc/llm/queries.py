@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,11 @@ def ranks_path() -> str:
 
 
 def pseudonym_key() -> bytes:
-    """The secret in PSEUDONYM_KEY. Without one, pseudonyms are the same everywhere and can be reversed."""
-    return os.environ.get("PSEUDONYM_KEY", "not a secret").encode()
+    """The secret in PSEUDONYM_KEY. Without it each call draws a key, which nobody can use to reverse pseudonyms.
+
+    Pseudonyms of one run are linked all the same, but not those of different runs.
+    """
+    return os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
