@@ -189,10 +189,16 @@ def test_shards_are_the_largest_that_fit(documents):
     assert {r["shard_bytes"] for r in found} == {total[r["shard"]] for r in found}
 
 
-def test_shards_keep_rows_of_one_key_together(spark):
-    rows = spark.createDataFrame([(1, "x" * 10)] * 50 + [(2, "y")], "doc_id long, text string")
-    found = {(r["doc_id"], r["shard"], r["shard_rows"]) for r in assign_shards(rows, 100).collect()}
-    assert len(found) == 2 and {n for _, _, n in found} == {50, 1}
+def test_rows_of_one_key_share_a_shard_only_while_they_fit(spark):
+    rows = [(1, "x" * 10)] * 50 + [(2, "y")] * 40 + [(None, "z" * 9)] * 60 + [(4, "w" * 300)]
+    found = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 100).collect()
+    sizes = Counter()
+    for r in found:
+        sizes[r["shard"]] += r["bytes"]
+    assert len(found) == len(rows)
+    assert all(r["shard_bytes"] == sizes[r["shard"]] and (r["shard_bytes"] <= 100 or r["shard_rows"] == 1) for r in found)
+    assert len({r["shard"] for r in found if r["doc_id"] == 2}) == 1
+    assert 5 <= len({r["shard"] for r in found if r["doc_id"] == 1}) <= 20
 
 
 def test_tokens_equal_the_tokenizer_library_and_decode(documents):
