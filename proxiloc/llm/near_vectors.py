@@ -3,7 +3,8 @@
 Vectors are dealt to lists by their nearest of some centres. A query reads only the lists with the nearest
 centres. There, vectors are rotated at random and stored in blocks of columns, so that a few columns
 already estimate a whole distance. After each block of columns a hypothesis test abandons the candidates
-whose partial distance shows them to be farther than the best found so far.
+whose partial distance shows them to be farther than the best found so far. The few nearest lists are read
+first, and what is found there is the distance to beat in all others.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from proxiloc.llm.tables import saved
 
 #: Vectors from which the centres are fitted, and centres, at most.
 SAMPLE, MOST_LISTS = 20_000, 1000
-#: Share of the lists that a query reads; more if they hold fewer than ``LEAST_CANDIDATES`` vectors. Well
-#: clustered vectors need far fewer lists than scattered ones, for which this share finds 19 of 20 neighbours.
-PROBED, LEAST_CANDIDATES = 0.7, 1000
-#: Vectors and queries that are compared at a time.
-BLOCK_VECTORS, BLOCK_QUERIES = 4096, 1024
+#: A query reads as many lists as hold this share of the neighbours in a sample, and those with at least
+#: ``LEAST_CANDIDATES`` vectors; ``FIRST`` is the share of these that it reads first.
+FOUND, LEAST_CANDIDATES, FIRST = 0.96, 1000, 0.1
+#: Vectors and queries that are compared at a time, and pairs of them whose columns are held at once.
+BLOCK_VECTORS, BLOCK_QUERIES, BLOCK_PAIRS = 4096, 1024, 500_000
 #: Columns in a block, and how far the test lets a partial distance exceed its share: lower is faster.
-COLUMNS, SLACK = 16, 2.1
+COLUMNS, SLACK = 4, 1.5
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -56,30 +57,50 @@ def cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (vectors * query).sum(1) / lengths
 
 
-def scan(query: np.ndarray, blocks: list[np.ndarray], most: int) -> np.ndarray:
-    """Places of the vectors that may be among the ``most`` nearest to a rotated unit ``query``.
+def share_to_read(units: np.ndarray, centres: np.ndarray, most: int, found: float = FOUND, asked: int = 200) -> float:
+    """The share of lists, nearest first, that hold the share ``found`` of the nearest neighbours in a sample.
 
-    ``blocks`` are the rotated unit vectors' columns. The first vectors set the distance to beat; the others
-    are read block by block and dropped once their squared distance so far, scaled to all columns, is above
-    it by more than chance explains.
+    Neighbours in a sample lie farther away than those among all vectors, so the estimate errs on the safe side.
     """
-    count, width = len(blocks[0]), sum(b.shape[1] for b in blocks)
-    head = min(count, 4 * most)
-    starts = np.cumsum([0, *(b.shape[1] for b in blocks)])
-    full = sum(((b[:head] - query[s : s + b.shape[1]]) ** 2).sum(1) for b, s in zip(blocks, starts, strict=False))
-    beat = np.partition(full, most - 1)[most - 1] if head >= most else np.inf
-    alive, so_far = np.arange(head, count), np.zeros(count - head)
-    for block, start in zip(blocks, starts, strict=False):
-        so_far = so_far + ((block[alive] - query[start : start + block.shape[1]]) ** 2).sum(1)
-        read = start + block.shape[1]
-        allowed = beat * read / width * (1 + SLACK / np.sqrt(read)) ** 2 if read < width else beat
-        near = so_far <= allowed + 1e-9
-        alive, so_far = alive[near], so_far[near]
-    places, distances = np.append(np.arange(head), alive), np.append(full, so_far)
-    if len(places) > most:
-        last = np.partition(distances, most - 1)[most - 1]
-        places = places[distances <= last + 1e-9]
-    return places
+    queries = units[:asked]
+    near = queries @ units.T
+    near[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
+    most = min(most, len(units) - 1)
+    if most < 1:
+        return 1.0
+    neighbours = np.argpartition(-near, most - 1)[:, :most]
+    places = np.argsort(np.argsort(-(queries @ centres.T), 1), 1)
+    lists = (units @ centres.T).argmax(1)
+    return float(np.quantile(np.take_along_axis(places, lists[neighbours], 1) + 1, found, method="higher")) / len(centres)
+
+
+def scan(queries: np.ndarray, beat: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Pairs (query, vector) that may be among the ``most`` nearest, and the number of components looked at.
+
+    All are rotated unit vectors. ``beat`` holds each query's squared distance to beat; where it is infinite,
+    some first vectors set it. Pairs are read block of columns by block, and dropped once their squared distance
+    so far, scaled to all columns, is above it by more than chance explains.
+    """
+    width, looked = vectors.shape[1], 0
+    head = min(len(vectors), 4 * most)
+    if np.isinf(beat).any() and head >= most:
+        full = ((queries[:, None] - vectors[None, :head]) ** 2).sum(2)
+        beat, looked = np.minimum(beat, np.partition(full, most - 1)[:, most - 1]), full.size * width
+    rows, places = [], []
+    step = max(1, BLOCK_PAIRS // len(vectors))
+    for begin in range(0, len(queries), step):
+        row, place = (x.ravel() for x in np.indices((len(queries[begin : begin + step]), len(vectors))))
+        row, so_far = row + begin, np.zeros(len(row))
+        for start in range(0, width, COLUMNS):
+            columns = slice(start, min(start + COLUMNS, width))
+            apart = queries[row, columns] - vectors[place, columns]
+            so_far, looked, read = so_far + np.einsum("ij,ij->i", apart, apart), looked + apart.size, columns.stop
+            allowed = beat[row] * (read / width * (1 + SLACK / np.sqrt(read)) ** 2 if read < width else 1)
+            near = so_far <= allowed + 1e-9
+            row, place, so_far = row[near], place[near], so_far[near]
+        rows.append(row)
+        places.append(place)
+    return np.concatenate(rows), np.concatenate(places), looked
 
 
 def _searched(queries: pa.Table, vectors: pa.Table, rotation: np.ndarray, most: int) -> pa.Table:
@@ -87,10 +108,10 @@ def _searched(queries: pa.Table, vectors: pa.Table, rotation: np.ndarray, most:
     if queries.num_rows and vectors.num_rows:
         asked, originals = _matrix(queries.column("vector")), _matrix(vectors.column("vector"))
         ids, asked_ids = np.array(vectors.column("vec_id")), np.array(queries.column("query"))
-        rotated = _unit(originals) @ rotation
-        blocks = [np.ascontiguousarray(rotated[:, i : i + COLUMNS]) for i in range(0, rotated.shape[1], COLUMNS)]
-        for number, query, turned in zip(asked_ids, asked, _unit(asked) @ rotation, strict=True):
-            places = scan(turned, blocks, most)
+        row, place, _ = scan(_unit(asked) @ rotation, np.array(queries.column("beat")), _unit(originals) @ rotation, most)
+        ends = np.searchsorted(row, np.arange(len(asked) + 1))
+        for number, query, start, end in zip(asked_ids, asked, ends, ends[1:], strict=False):
+            places = place[start:end]
             scores = cosines(query, originals[places])
             best = np.lexsort((ids[places], -scores))[:most]
             found.append((np.full(len(best), number), ids[places][best], scores[best]))
@@ -107,13 +128,14 @@ def usable(embeddings: DataFrame) -> DataFrame:
     return vectors.where(F.size("vector") == (lengths["length"] if lengths else 0))
 
 
-def nearest_vectors(embeddings: DataFrame, is_query: str, nearest: int = 5, probed: float = PROBED) -> DataFrame:
+def nearest_vectors(embeddings: DataFrame, is_query: str, nearest: int = 5, probed: float | None = None) -> DataFrame:
     """(query_id, rank, vec_id, score): the vectors with the largest cosine to each query, best first.
 
     ``embeddings`` has a unique vec_id and embedding; ``is_query`` is an SQL condition on vec_id. A query
     isn't its own neighbour. Ties go to the smaller vec_id. Vectors that are null, zero, of an unusual
     length or hold a null or non-finite component take no part. Scores are exact; a neighbour in a list
-    that isn't read can be missed; ``probed`` is the share of lists read. An empty table gives an empty result.
+    that isn't read can be missed. ``probed`` is the share of lists read, by default one measured on a sample (see
+    :func:`share_to_read`). An empty table gives an empty result.
     """
     spark, most = embeddings.sparkSession, nearest + 1
     every = saved(spark, usable(embeddings), "vectors")
@@ -143,6 +165,7 @@ def nearest_vectors(embeddings: DataFrame, is_query: str, nearest: int = 5, prob
         sizes[row["list"]] = row["count"]
     parts = -(-sizes // BLOCK_VECTORS)
 
+    probed = share_to_read(units, centres, nearest) if probed is None else probed
     least = int(np.ceil(probed * len(centres)))
 
     def with_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,21 +174,31 @@ def nearest_vectors(embeddings: DataFrame, is_query: str, nearest: int = 5, prob
                 order = np.argsort(-(_unit(_matrix(batch.column("vector"))) @ centres.T), 1)
                 enough = (np.cumsum(sizes[order], 1) < LEAST_CANDIDATES).sum(1) + 1
                 lists = [o[: max(least, n)] for o, n in zip(order, enough, strict=True)]
-                pairs = [[{"list": int(x), "part": p} for x in row for p in range(parts[x])] for row in lists]
-                kind = pa.list_(pa.struct([("list", pa.int64()), ("part", pa.int64())]))
+                pairs = [[{"list": int(x), "part": p, "early": i < FIRST * len(row)} for i, x in enumerate(row) for p in range(parts[x])] for row in lists]
+                kind = pa.list_(pa.struct([("list", pa.int64()), ("part", pa.int64()), ("early", pa.bool_())]))
                 yield pa.record_batch([batch.column("query"), batch.column("vector"), pa.array(pairs, kind)], ["query", "vector", "probes"])
 
-    probes = queries.mapInArrow(with_probes, "query long, vector array<double>, probes array<struct<list: long, part: long>>")
+    probes = queries.mapInArrow(with_probes, "query long, vector array<double>, probes array<struct<list: long, part: long, early: boolean>>")
     probes = saved(spark, probes.select("query", "vector", F.inline("probes")), "probes")
     asked_parts = max(1, -(-probes.groupBy("list", "part").count().agg(F.max("count")).first()[0] // BLOCK_QUERIES)) if not probes.isEmpty() else 1
     part_of = F.element_at(F.array(*(F.lit(int(max(1, x))) for x in parts)), (F.col("list") + 1).cast("int"))
     candidates = listed.withColumn("part", F.pmod(F.xxhash64("vec_id"), part_of)).withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(asked_parts - 1))))
     probes = probes.withColumn("turn", F.pmod(F.xxhash64("query"), F.lit(asked_parts)).cast("int"))
     keys = ["list", "part", "turn"]
-    pairs = probes.groupBy(*keys).cogroup(candidates.groupBy(*keys))
-    found = pairs.applyInArrow(lambda q, v: _searched(q, v, rotation, most), "query long, vec_id long, score double")
+
+    def search(asked: DataFrame) -> DataFrame:
+        pairs = asked.groupBy(*keys).cogroup(candidates.groupBy(*keys))
+        return pairs.applyInArrow(lambda q, v: _searched(q, v, rotation, most), "query long, vec_id long, score double")
+
     order = [F.desc("score"), "vec_id"]
-    best = found.withColumn("place", F.row_number().over(W.partitionBy("query").orderBy(*order))).where(F.col("place") <= most)
+    place = F.row_number().over(W.partitionBy("query").orderBy(*order))
+    first = search(probes.where("early").withColumn("beat", F.lit(float("inf"))))
+    first = saved(spark, first.withColumn("place", place).where(F.col("place") <= most), "first-found")
+    # The squared distance of unit vectors is 2 less twice their cosine.
+    beat = first.where(F.col("place") == most).select("query", (2 - 2 * F.col("score")).alias("beat"))
+    others = probes.where("not early").join(beat, "query", "left").withColumn("beat", F.coalesce("beat", F.lit(float("inf"))))
+    found = first.drop("place").unionByName(search(others))
+    best = found.withColumn("place", place).where(F.col("place") <= most)
 
     members = asked.join(queries, "vector").select(F.col("vec_id").alias("query_id"), "query")
     answers = members.join(best.drop("place"), "query").where("query_id <> vec_id")

@@ -329,3 +329,19 @@ def test_kept_digest_matches_duckdb(spark):
     for r in queries.documents_without_repeats(spark, folder).where("n_removed = 0").collect():
         assert r["kept_sha256"] == whole[r["doc_id"]]
     assert hashlib.sha256(b"").hexdigest() != next(iter(whole.values()))
+
+
+def test_vector_scan_reads_part_of_the_columns_and_keeps_the_nearest():
+    draw = np.random.default_rng(3)
+    vectors = near_vectors._unit(draw.normal(size=(3000, 64)))
+    queries = vectors[:40]
+    apart = ((queries[:, None] - vectors[None]) ** 2).sum(2)
+    sixth = np.sort(apart, 1)[:, 5]
+    for beat in (sixth, np.full(40, np.inf)):
+        row, place, looked = near_vectors.scan(queries, beat, vectors, 6)
+        kept = set(zip(row.tolist(), place.tolist(), strict=True))
+        near = [(i, j) for i in range(40) for j in np.flatnonzero(apart[i] <= sixth[i])]
+        assert sum(pair in kept for pair in near) >= 0.95 * len(near)
+        if beat is sixth:
+            assert looked < 0.65 * 40 * vectors.size
+            assert all(apart[i, j] <= sixth[i] + 1e-8 for i, j in kept)
