@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxiloc.llm.tables import saved
@@ -81,27 +81,32 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 def _paths(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
         found = [paths(_words(x), window) for x in batch.column("text").cast(pa.large_binary())]
-        ids = np.repeat(np.array(batch.column("doc_id"), np.int64), [len(x[0]) for x in found])
-        yield pa.record_batch([*(_column([x[i] for x in found]) for i in range(4)), pa.array(ids)], ["anchor", "path", "start", "n", "doc_id"])
+        sizes = [len(x[0]) for x in found]
+        ids = [pa.array(np.repeat(np.array(batch.column(name), np.int64), sizes)) for name in ("doc_id", "digest")]
+        yield pa.record_batch([*(_column([x[i] for x in found]) for i in range(4)), *ids], ["anchor", "path", "start", "n", "doc_id", "digest"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
         found, starts, ids = [], [], []
-        for doc, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.large_binary()), batch.column("spans").to_pylist(), strict=True):
+        for *doc, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("digest").to_pylist(), batch.column("text").cast(pa.large_binary()), batch.column("spans").to_pylist(), strict=True):
             at = np.concatenate([np.arange(x["start"], x["start"] + x["n"]) for x in spans])
             found.append(window_hashes(_words(text), window)[at])
             starts.append(at)
-            ids.append(np.full(len(at), doc, np.int64))
-        yield pa.record_batch([_column(found), _column(starts), _column(ids)], ["hash", "start", "doc_id"])
+            ids.append(np.repeat(np.array([doc], np.int64), len(at), 0))
+        ids = np.concatenate([*ids, np.zeros((0, 2), np.int64)])
+        yield pa.record_batch([_column(found), _column(starts), pa.array(ids[:, 0]), pa.array(ids[:, 1])], ["hash", "start", "doc_id", "digest"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
         texts, total, gone = [], [], []
-        for text, spans in zip(batch.column("text").cast(pa.large_binary()), batch.column("spans").to_pylist(), strict=True):
+        columns = batch.column("text").cast(pa.large_binary()), batch.column("spans").to_pylist(), batch.column("repeat").to_pylist()
+        for text, spans, repeat in zip(*columns, strict=True):
             words = (text.as_py() or b"").split()
             keep = np.ones(len(words), bool)
+            if repeat and len(words) >= window:
+                spans = [{"start": 0, "n": len(words)}]
             for x in spans or ():
                 keep[x["start"] : x["start"] + x["n"] + window - 1] = False
             texts.append(b" ".join(words[i] for i in np.flatnonzero(keep)) if spans else b" ".join(words))
@@ -118,30 +123,33 @@ def without_repeated_passages(documents: DataFrame, window: int = 20) -> DataFra
     goes if a window of ``window`` words around it has the same words as a window that starts earlier, in a
     document with a smaller doc_id or before it in the same one. Windows are judged on the input. Null,
     empty and blank texts give an empty text; texts of fewer than ``window`` words stay whole. A row
-    without a doc_id stays whole too, as it has no place in the order. doc_id must be unique. Only doc_id
-    and text are read, so further columns do no harm; an empty table gives an empty result.
+    without a doc_id stays whole too, as it has no place in the order. Different texts under one doc_id are
+    ordered by a digest, and of rows equal in both only one comes first. Only doc_id and text are read, so
+    further columns do no harm; an empty table gives an empty result.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", "text").where("doc_id is not null")
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    texts, document = documents.where("doc_id is not null"), ["doc_id", "digest"]
     anchors = texts.mapInArrow(lambda x: _anchors(x, window), "anchor long, n long")
     repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    found = texts.mapInArrow(lambda x: _paths(x, window), "anchor long, path long, start long, n long, doc_id long")
+    found = texts.mapInArrow(lambda x: _paths(x, window), "anchor long, path long, start long, n long, doc_id long, digest long")
     found = saved(spark, found.join(repeated, "anchor", "left_semi"), "paths")
 
-    place = F.struct("doc_id", "start")
-    firsts = saved(spark, found.groupBy("anchor", "path").agg(F.min(F.struct("doc_id", "start", "n")).alias("first")), "first-paths")
-    earlier = firsts.select("anchor", "path", F.struct("first.doc_id", "first.start").alias("first"))
-    copies = found.join(earlier, ["anchor", "path"]).where(place != F.col("first")).select("doc_id", "start", "n")
+    place = F.struct(*document, "start")
+    firsts = saved(spark, found.groupBy("anchor", "path").agg(F.min(F.struct(*document, "start", "n")).alias("first")), "first-paths")
+    earlier = firsts.select("anchor", "path", F.struct("first.doc_id", "first.digest", "first.start").alias("first"))
+    copies = found.join(earlier, ["anchor", "path"]).where(place != F.col("first")).select(*document, "start", "n")
 
     forks = firsts.groupBy("anchor").agg(F.min("path").alias("one"), F.max("path").alias("other")).where("one <> other")
     apart = firsts.join(forks, "anchor", "left_semi").select("first.*")
-    apart = apart.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    apart = apart.groupBy(*document).agg(F.collect_list(F.struct("start", "n")).alias("spans"))
     # What is joined with the texts grows with them, so it is never broadcast.
-    windows = texts.join(apart.hint("merge"), "doc_id").mapInArrow(lambda x: _windows(x, window), "hash long, start long, doc_id long")
+    windows = texts.join(apart.hint("merge"), document).mapInArrow(lambda x: _windows(x, window), "hash long, start long, doc_id long, digest long")
     windows = saved(spark, windows, "windows")
     first = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    within = windows.join(first, "hash").where(place != F.col("first")).select("doc_id", "start", F.lit(1).cast("long").alias("n"))
+    within = windows.join(first, "hash").where(place != F.col("first")).select(*document, "start", F.lit(1).cast("long").alias("n"))
 
-    spans = copies.unionByName(within).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    marked = documents.select("doc_id", "text").join(spans.hint("merge"), "doc_id", "left")
+    spans = copies.unionByName(within).groupBy(*document).agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    again = F.row_number().over(Window.partitionBy(*document).orderBy(*document)) > 1
+    marked = documents.withColumn("repeat", again & F.col("doc_id").isNotNull()).join(spans.hint("merge"), document, "left")
     return marked.mapInArrow(lambda x: _kept(x, window), "doc_id long, kept_text string, n_words long, n_removed long")
