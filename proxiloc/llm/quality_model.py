@@ -90,14 +90,14 @@ class QualityModel:
         return self
 
 
-def fit_quality_model(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> QualityModel:
+def fit_quality_model(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS, most_bytes: int = SAMPLE_BYTES) -> QualityModel:
     """A model fitted on at most ``most`` labelled documents, drawn by a hash of doc_id.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); rows with neither value, and those with texts beyond
-    ``SAMPLE_BYTES``, are left out of the fit. Without any usable row the model scores every text alike.
+    ``most_bytes``, are left out of the fit. Without any usable row the model scores every text alike.
     """
     usable = labels.where("quality in (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).where(F.octet_length("text") <= most_bytes)
     # At most ``most`` pairs of numbers are broadcast.
     sample = texts.join(F.broadcast(usable), "doc_id").toArrow().sort_by("doc_id")
     if not sample.num_rows:
