@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proxiloc.operators import decode, history, monitoring, places, readings, scoring, store
+from proxiloc.operators import decode, history, monitoring, paths, places, readings, scoring, store
 from proxiloc.sources.tables import read_table
 
 
@@ -309,3 +309,8 @@ def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def beacon_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each pair of beacons was together, per UTC day."""
     return places.beacon_contacts(_history(spark, data_dir))
+
+
+def beacon_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each beacon's most plausible path over its windows, which noise does not make jump."""
+    return paths.beacon_paths(mean_rssi(spark, data_dir))
