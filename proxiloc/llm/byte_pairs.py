@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 #: The split pattern of the public rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text that are encoded at a time, beyond a single longer document.
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 500_000
 #: Longer pieces are merged by a queue, as each turn of the recursion reads a piece from start to end.
 LONG_PIECE = 400
 #: Once a process holds the tokens of so many distinct pieces, it starts anew with the next block.
