@@ -17,13 +17,14 @@ the pairs that remain are verified on their shingles until the links found conne
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxiloc.llm.tables import connected_groups, saved
+from proxiloc.llm.tables import connected_groups, saved, saved_for_now
 from proxiloc.llm.words import mix, window_hashes, word_hashes
 
 #: Each band ends where its sizes exceed its first size by this factor.
@@ -226,27 +227,30 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     texts = documents.select("doc_id", "text")
     common = common_shingles(texts, shingle_words, lower)
     schema = "doc_id long, n_shingles long, low long, high long, keys array<long>"
-    sketches = saved(spark, texts.mapInArrow(lambda x: _sketched(x, shingle_words, lower, percent, common), schema), "sketches")
+    sketched = texts.mapInArrow(lambda x: _sketched(x, shingle_words, lower, percent, common), schema)
     same = ["n_shingles", "low", "high"]
-    classes = saved(spark, sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "classes")
-
-    # What is joined here grows with the documents, so it is never broadcast.
-    keys = sketches.select("doc_id", F.explode("keys").alias("key"))
-    repeated = keys.groupBy("key").count().where("count > 1").select("key")
-    met = saved(spark, keys.join(repeated.hint("merge"), "key"), "shared-keys")
-    # A class of equal sets takes part once, as its first document.
-    names = sketches.select("doc_id", *same).join(classes.hint("merge"), same).select("doc_id", "first")
-    met = saved(spark, met.join(names.hint("merge"), "doc_id").select("key", "first").distinct(), "class-keys")
+    with ExitStack() as until_met:
+        with saved_for_now(spark, sketched, "sketches") as sketches:
+            sets = saved(spark, sketches.drop("keys"), "sets")
+            # A class of equal sets takes part once, as its first document.
+            firsts = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
+            keyed = until_met.enter_context(saved_for_now(spark, firsts, "keyed-classes"))
+        classes = saved(spark, keyed.drop("keys"), "classes")
+        # What is joined here grows with the documents, so it is never broadcast.
+        keys = keyed.select("first", F.explode("keys").alias("key"))
+        repeated = keys.groupBy("key").count().where("count > 1").select("key")
+        met = saved(spark, keys.join(repeated.hint("merge"), "key"), "shared-keys")
+
     hubs = met.groupBy("key").agg(F.min("first").alias("hub"), F.max("first").alias("last")).where("hub <> last")
     families = connected_groups(spark, met.join(hubs.hint("merge"), "key").select(F.col("first").alias("a"), F.col("hub").alias("b")))
     families = saved(spark, families.toDF("doc_id", "family"), "families")
 
-    members = families.join(sketches.select("doc_id", "n_shingles"), "doc_id").dropDuplicates(["doc_id"])
+    members = families.join(sets.select("doc_id", "n_shingles"), "doc_id").dropDuplicates(["doc_id"])
     compared = texts.join(comparisons(saved(spark, members, "members"), percent).hint("merge"), "doc_id")
     compared = compared.groupBy("family", "band", "low", "high")
     links = compared.applyInArrow(lambda x: _compared(x, shingle_words, lower, percent), "a long, b long")
     groups = connected_groups(spark, links)
 
     labelled = classes.join(groups, classes["first"] == groups["node"], "left").select(*same, F.coalesce("group", "first").alias("component_id"))
-    out = sketches.select("doc_id", *same).join(labelled, same, "left")
+    out = sets.join(labelled, same, "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -2,20 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxiloc.sinks.workspace import new_workspace
 
+#: Spark's setting that frees the shuffle files of a query when it ends, not when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
 
 def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet under the cluster's shared checkpoint folder and reads it back.
 
     Later steps then start from the files, so a lost executor costs only the step that runs.
     """
+    return _write(spark, df, new_workspace(spark, name))
+
+
+@contextmanager
+def saved_for_now(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As ``saved``, but the files are removed at the end of the ``with`` block."""
     path = new_workspace(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    try:
+        yield _write(spark, df, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def numbered(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -23,6 +24,7 @@ from proxiloc.llm.repeated_passages import without_repeated_passages
 from proxiloc.llm.similar_sets import similar_documents
 from proxiloc.llm.source_mix import mix_sources, sampled_copies
 from proxiloc.llm.tables import connected_groups
+from proxiloc.sinks.workspace import shared_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Columns whose names the operations use themselves must pass through or do no harm.
@@ -85,6 +87,15 @@ def test_similar_documents_equal_all_pairs(documents, monkeypatch, words, percen
     assert {doc: (r["n_shingles"], r["component_id"]) for doc, r in found.items()} == {doc: (len(sets[doc]), group[doc]) for doc in sets}
 
 
+def test_groups_leave_no_copies_of_texts_or_sketches_on_disk(spark, documents):
+    root = Path(shared_root(spark).removeprefix("file:"))
+    before = set(root.glob("*"))
+    corpus_pipeline.keep_one_of_each_group(spark, documents.withColumn("n_chars", F.length("text")), "").count()
+    left = [spark.read.parquet(str(path)).columns for path in set(root.glob("*")) - before if any(path.glob("*.parquet"))]
+    assert left
+    assert not [columns for columns in left if {"row", "text", "keys"} & set(columns)]
+
+
 def test_repeated_passages_equal_a_scan_in_order(documents):
     seen, expected = set(), {}
     for doc, text in sorted((r["doc_id"], r["text"]) for r in documents.collect()):
