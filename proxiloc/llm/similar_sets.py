@@ -16,6 +16,7 @@ the pairs that remain are verified on their shingles until the links found conne
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack
 
@@ -31,9 +32,11 @@ from proxiloc.llm.words import mix, window_hashes, word_hashes
 BAND_GROWTH = 2
 #: Ways to deal shingles to blocks that are tried until a document fills enough of them.
 SEEDS = 4
-#: Shingles count as common if they occur in so many of so many documents drawn at random; so many are held
-#: at most. The choice changes how fast similar documents are found, not which.
-COMMON_IN, COMMON_OF, COMMON_MOST = 3, 10_000, 500_000
+#: All shingles are counted in so many counters. Those of a counter are common if it reaches this share of the
+#: documents and this multiple of its neighbours' mean. The choice changes how fast similar documents are found, not which.
+COUNTERS, COMMON_IN, COMMON_OF, COMMON_TIMES = 1 << 22, 3, 10_000, 4
+#: Counters that are added up together.
+COUNTERS_IN_PART = 1 << 12
 #: Documents and shingles that one side of a comparison holds, on average.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 4_000_000
 
@@ -61,14 +64,18 @@ def bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
         first = after
 
 
+def _counter(items: np.ndarray) -> np.ndarray:
+    return (items % np.uint64(COUNTERS)).astype(np.int64)
+
+
 def block_keys(items: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """The join keys of a set: the first ``d + 1`` of its filled sketch blocks in each band, by hash.
 
-    ``d`` bounds how far similar sets of the band can be apart. The first deal leaves out the ``common``
-    shingles (sorted). A set that fills no more than ``d`` blocks gives them all and is dealt again, whole and
+    ``d`` bounds how far similar sets of the band can be apart. The first deal leaves out the shingles whose
+    counter is ``common``. A set that fills no more than ``d`` blocks gives them all and is dealt again, whole and
     by another seed; after the last seed it gives its single shingles.
     """
-    rare = items[common[np.searchsorted(common, items) % len(common)] != items] if len(common) else items
+    rare = items[~common[_counter(items)]]
     keys = []
     for first, last in bands(len(items), percent):
         apart = most_apart(len(items), min(last, 100 * len(items) // percent), percent)
@@ -104,7 +111,8 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, values)
 
 
-def _sketched(batches: Iterator[pa.RecordBatch], size: int, lower: bool, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterator[pa.RecordBatch], size: int, lower: bool, percent: int, packed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    common = np.unpackbits(packed).view(bool)
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
             ids, counts, low, high, keys = [], [], [], [], []
@@ -119,21 +127,32 @@ def _sketched(batches: Iterator[pa.RecordBatch], size: int, lower: bool, percent
             yield pa.record_batch([*columns, _lists(keys)], ["doc_id", "n_shingles", "low", "high", "keys"])
 
 
-def _with_shingles(batches: Iterator[pa.RecordBatch], size: int, lower: bool) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], size: int, lower: bool) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int32)
     for whole in batches:
-        for at in range(0, whole.num_rows, 500):
-            items = [shingles(text, size, lower) for _, text in _texts(whole.slice(at, 500))]
-            yield pa.record_batch([_lists(items)], ["items"])
+        for _, text in _texts(whole):
+            np.add.at(counts, _counter(shingles(text, size, lower)), 1)
+    parts = counts.reshape(-1, COUNTERS_IN_PART)
+    yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), pa.array([zlib.compress(x, 1) for x in parts])], ["part", "counts"])
+
+
+def _reached(table: pa.Table, least: int) -> pa.Table:
+    counts = np.zeros(COUNTERS_IN_PART, np.int64)
+    for part in table.column("counts"):
+        counts += np.frombuffer(zlib.decompress(part.as_py()), np.int32)
+    common = np.packbits(counts >= max(least, COMMON_TIMES * counts.mean()))
+    return pa.table({"part": table.column("part")[:1], "common": pa.array([common.tobytes()])})
 
 
 def common_shingles(texts: DataFrame, size: int, lower: bool) -> np.ndarray:
-    """The shingles that very many documents share, sorted, by a count over a bounded draw of documents."""
-    of = F.lit(texts.count() // COMMON_OF + 1)
-    drawn = texts.where(F.pmod(F.xxhash64("doc_id"), of) == 0).select("doc_id", "text")
-    items = drawn.mapInArrow(lambda x: _with_shingles(x, size, lower), "items array<long>")
-    counts = items.select(F.explode("items").alias("item")).groupBy("item").count().where(F.col("count") >= COMMON_IN)
-    most = counts.orderBy(F.desc("count"), "item").limit(COMMON_MOST).select("item").toArrow()
-    return np.sort(np.array(most.column("item"), np.int64).view(np.uint64))
+    """Which counters hold shingles that very many documents share, as packed bits, by a count over all documents."""
+    least = COMMON_IN * (texts.count() // COMMON_OF + 1)
+    counts = texts.mapInArrow(lambda x: _counted(x, size, lower), "part int, counts binary").groupBy("part")
+    parts = counts.applyInArrow(lambda x: _reached(x, least), "part int, common binary").collect()
+    common = np.zeros((COUNTERS // COUNTERS_IN_PART, COUNTERS_IN_PART // 8), np.uint8)
+    for part, bits in parts:
+        common[part] = np.frombuffer(bits, np.uint8)
+    return common.ravel()
 
 
 def _parities(sets: list[np.ndarray], bits: int) -> np.ndarray:

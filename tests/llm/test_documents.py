@@ -87,6 +87,15 @@ def test_similar_documents_equal_all_pairs(documents, monkeypatch, words, percen
     assert {doc: (r["n_shingles"], r["component_id"]) for doc, r in found.items()} == {doc: (len(sets[doc]), group[doc]) for doc in sets}
 
 
+def test_common_shingles_are_counted_over_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "COMMON_OF", 10)  # of 60 documents, 21 make a shingle common
+    often, seldom = "a b c d e", "f g h i j"
+    rows = [(i, f"{often if i < 21 else ''}\n{seldom if i >= 40 else ''}\nown{i}") for i in range(60)]
+    packed = similar_sets.common_shingles(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 5, False)
+    common = np.flatnonzero(np.unpackbits(packed))
+    assert common.tolist() == (similar_sets.shingles(often, 5, False) % np.uint64(similar_sets.COUNTERS)).tolist()
+
+
 def test_groups_leave_no_copies_of_texts_or_sketches_on_disk(spark, documents):
     root = Path(shared_root(spark).removeprefix("file:"))
     before = set(root.glob("*"))
